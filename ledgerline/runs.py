@@ -14,9 +14,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import retail
+from ledgerline.plans import retail, workforce
 from ledgerline.sources.tables import read_table
 
+
 # Fixed reporting date for the tenure reports, so a rerun gives the same
 # ranks; the plan functions themselves default to today.
 REPORT_DATE = _dt.date(2022, 4, 1)
@@ -110,3 +111,89 @@ def repeat_product_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return retail.top_products_per_customer(*_t(spark, folder, "purchases"), k=3)
+
+
+# Workforce ------------------------------------------------------------------
+
+def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.paid_above_manager(*_t(spark, folder, "staff"))
+
+
+def lowest_paid_in_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.lowest_paid_in_department(*_t(spark, folder, "staff"))
+
+
+def highest_paid_in_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.highest_paid_in_department(*_t(spark, folder, "staff"))
+
+
+def large_departments(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.large_departments(*_t(spark, folder, "staff"))
+
+
+def no_manager_in_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.no_manager_in_department(*_t(spark, folder, "staff"))
+
+
+def salary_rank_in_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.salary_rank_in_department(*_t(spark, folder, "staff"))
+
+
+def direct_report_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.direct_report_counts(*_t(spark, folder, "staff"))
+
+
+def manager_in_other_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.manager_in_other_department(*_t(spark, folder, "staff"))
+
+
+def hires_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.hires_per_year(*_t(spark, folder, "staff"))
+
+
+def unknown_manager_refs(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.unknown_manager_refs(*_t(spark, folder, "staff"))
+
+
+def commission_share_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.commission_share_by_department(*_t(spark, folder, "staff"))
+
+
+def no_manager_with_department_name(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.no_manager_with_department_name(*_t(spark, folder, "staff", "departments"))
+
+
+def department_payroll(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.department_payroll(*_t(spark, folder, "staff", "departments"))
+
+
+def tenure_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.tenure_rank(*_t(spark, folder, "staff"), as_of=REPORT_DATE)
+
+
+def tenure_rank_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.tenure_rank_by_department(*_t(spark, folder, "staff"), as_of=REPORT_DATE)
+
+
+def tenure_rank_by_job(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.tenure_rank_by_job(*_t(spark, folder, "staff"), as_of=REPORT_DATE)
+
+
+def longest_serving_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.longest_serving_per_department(*_t(spark, folder, "staff"), k=3, as_of=REPORT_DATE)
+
+
+def headcount_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.headcount_by_grade(*_t(spark, folder, "staff", "pay_bands"))
+
+
+def headcount_by_department_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.headcount_by_department_grade(*_t(spark, folder, "staff", "pay_bands"))
+
+
+def staff_outside_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.staff_outside_bands(*_t(spark, folder, "staff", "pay_bands"))
+
+
+def overlapping_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.overlapping_bands(*_t(spark, folder, "pay_bands"))
