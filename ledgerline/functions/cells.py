@@ -74,7 +74,7 @@ def int_value(cell) -> Column:
 def date_value(cell) -> Column:
     """DATE from an existing yyyy-MM-dd day; else NULL."""
     c = _col(cell)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def decimal_value(cell, precision: int, scale: int = 2) -> Column:

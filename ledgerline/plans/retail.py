@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.checks import check_foreign_key, check_primary_key
 from ledgerline.operators.ranking import argmax_with_ties, rank_within, rank_global
 
 DELIVERED = "delivered"
@@ -318,6 +319,35 @@ def top_products_per_customer(purchases: DataFrame, k: int = 3) -> DataFrame:
         .select("customerID", "productID", "units", "rank")
 
 
+def shopper_key_violations(shoppers: DataFrame) -> DataFrame:
+    """Shopper ids that are NULL or repeated, with row and distinct-row counts."""
+    full = F.struct(*[F.col(c) for c in shoppers.columns])
+    return (shoppers.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(full).alias("distinct_rows"))
+            .filter(F.col("id").isNull() | (F.col("rows") > 1)))
+
+
+def catalog_key_violations(catalog: DataFrame) -> DataFrame:
+    """Catalog ids that are NULL or repeated, and how many distinct prices the copies carry."""
+    return (catalog.groupBy("id")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("price").alias("prices"))
+            .filter(F.col("id").isNull() | (F.col("rows") > 1)))
+
+
+def order_line_key_violations(purchases: DataFrame) -> DataFrame:
+    """(orderID, productID) keys that repeat or contain NULL, with row counts."""
+    return check_primary_key(purchases, ["orderID", "productID"])
+
+
+def order_reference_orphans(purchases: DataFrame, shoppers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per order line and failing reference ('customer' or 'product')."""
+    cols = ["customerID", "orderID", "productID"]
+    lines = purchases.select(*cols)
+    customers = check_foreign_key(lines, shoppers, "customerID", "id").withColumn("ref", F.lit("customer"))
+    products = check_foreign_key(lines, catalog, "productID", "id").withColumn("ref", F.lit("product"))
+    return customers.unionByName(products)
+
+
 CUSTOMER_PRODUCT_TOTALS_SQL = """
 SELECT customerID, productID, CAST(SUM(numberOfProduct) AS BIGINT) AS sum_num
 FROM purchases WHERE status = 'delivered'
@@ -531,3 +561,26 @@ WITH qty AS (
 )
 SELECT * FROM r WHERE rank <= 3
 """
+
+SHOPPER_KEY_VIOLATIONS_SQL = """
+SELECT id, COUNT(*) AS rows, COUNT(DISTINCT (id, name, email, joinDate, status)) AS distinct_rows
+FROM shoppers GROUP BY id HAVING id IS NULL OR COUNT(*) > 1
+"""
+
+CATALOG_KEY_VIOLATIONS_SQL = """
+SELECT id, COUNT(*) AS rows, COUNT(DISTINCT price) AS prices
+FROM catalog GROUP BY id HAVING id IS NULL OR COUNT(*) > 1
+"""
+
+ORDER_LINE_KEY_VIOLATIONS_SQL = """
+SELECT orderID, productID, COUNT(*) AS rows FROM purchases GROUP BY orderID, productID
+HAVING orderID IS NULL OR productID IS NULL OR COUNT(*) > 1
+"""
+
+ORDER_REFERENCE_ORPHANS_SQL = """
+SELECT customerID, orderID, productID, 'customer' AS ref FROM purchases p
+WHERE customerID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.id = p.customerID)
+UNION ALL
+SELECT customerID, orderID, productID, 'product' FROM purchases p
+WHERE productID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.id = p.productID)
+"""

@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import retail, workforce
+from ledgerline.plans import feed, retail, roster, workforce
 from ledgerline.sources.tables import read_table
 
 
@@ -113,6 +113,22 @@ def top_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     return retail.top_products_per_customer(*_t(spark, folder, "purchases"), k=3)
 
 
+def shopper_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.shopper_key_violations(*_t(spark, folder, "shoppers"))
+
+
+def catalog_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.catalog_key_violations(*_t(spark, folder, "catalog"))
+
+
+def order_line_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.order_line_key_violations(*_t(spark, folder, "purchases"))
+
+
+def order_reference_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.order_reference_orphans(*_t(spark, folder, "purchases", "shoppers", "catalog"))
+
+
 # Workforce ------------------------------------------------------------------
 
 def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +213,63 @@ def staff_outside_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlapping_bands(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.overlapping_bands(*_t(spark, folder, "pay_bands"))
+
+
+# Order feed -----------------------------------------------------------------
+
+def order_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.parse_feed(*_t(spark, folder, "order_feed"))
+
+
+def order_feed_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.bad_lines(*_t(spark, folder, "order_feed"))
+
+
+def order_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.dedupe_lines(*_t(spark, folder, "order_feed"))
+
+
+def order_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.merge_feed(*_t(spark, folder, "order_feed"))
+
+
+def order_feed_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.late_lines(*_t(spark, folder, "order_feed"), lateness_days=7)
+
+
+def order_feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.file_summary(*_t(spark, folder, "order_feed"))
+
+
+# Roster printouts -----------------------------------------------------------
+
+def roster_staff_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.parse_staff(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_department_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.parse_departments(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_grade_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.parse_grades(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_cell_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.cell_kinds(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_required_values(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.required_values(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.key_violations(*_t(spark, folder, "roster_sheets"))
+
+
+def roster_department_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.department_orphans(*_t(spark, folder, "roster_sheets", "departments"))
+
+
+def roster_type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.type_bound_violations(*_t(spark, folder, "roster_sheets"))
