@@ -215,6 +215,22 @@ def overlapping_bands(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.overlapping_bands(*_t(spark, folder, "pay_bands"))
 
 
+def management_chain(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.management_chain(*_t(spark, folder, "staff"))
+
+
+def management_depth(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.management_depth(*_t(spark, folder, "staff"))
+
+
+def management_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.management_cycles(*_t(spark, folder, "staff"))
+
+
+def org_subtree_size(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.org_subtree_size(*_t(spark, folder, "staff"))
+
+
 # Order feed -----------------------------------------------------------------
 
 def order_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
