@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import check_foreign_key, check_primary_key
+from ledgerline.operators.pairs import co_occurring_pairs
+from ledgerline.operators.sketches import approx_distinct, bernoulli_sample, heavy_hitters
 from ledgerline.operators.ranking import argmax_with_ties, rank_within, rank_global
 
 DELIVERED = "delivered"
@@ -348,6 +350,32 @@ def order_reference_orphans(purchases: DataFrame, shoppers: DataFrame, catalog:
     return customers.unionByName(products)
 
 
+def frequent_product_pairs(purchases: DataFrame, min_orders: int = 2) -> DataFrame:
+    """Pairs of products delivered together in at least ``min_orders`` distinct orders."""
+    return co_occurring_pairs(delivered(purchases), "orderID", "productID", min_baskets=min_orders,
+                              out=("product_a", "product_b", "orders"))
+
+
+def approx_distinct_buyers_per_product(purchases: DataFrame) -> DataFrame:
+    """Estimated distinct customers per product over delivered lines (HyperLogLog)."""
+    lines = delivered(purchases).filter(F.col("productID").isNotNull())
+    return approx_distinct(lines, ["productID"], "customerID", out="buyers")
+
+
+def approx_heavy_hitter_products(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Products taking at least ``min_share`` of all delivered units."""
+    return heavy_hitters(delivered(purchases), "productID", "numberOfProduct", min_share, out="units")
+
+
+def sample_orders_by_status(purchases: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """A random sample keeping each order line with probability ``fraction``.
+
+    Each raw status value (NULL included) is a stratum, and every stratum is
+    sampled at the same fraction.
+    """
+    return bernoulli_sample(purchases, fraction, seed)
+
+
 CUSTOMER_PRODUCT_TOTALS_SQL = """
 SELECT customerID, productID, CAST(SUM(numberOfProduct) AS BIGINT) AS sum_num
 FROM purchases WHERE status = 'delivered'
@@ -584,3 +612,20 @@ UNION ALL
 SELECT customerID, orderID, productID, 'product' FROM purchases p
 WHERE productID IS NOT NULL AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.id = p.productID)
 """
+
+FREQUENT_PRODUCT_PAIRS_SQL = """
+WITH i AS (
+  SELECT DISTINCT orderID, productID FROM purchases
+  WHERE status = 'delivered' AND orderID IS NOT NULL AND productID IS NOT NULL
+)
+SELECT a.productID AS product_a, b.productID AS product_b, COUNT(*) AS orders
+FROM i a JOIN i b ON a.orderID = b.orderID AND a.productID < b.productID
+GROUP BY 1, 2 HAVING COUNT(*) >= 2
+"""
+
+APPROX_HEAVY_HITTER_PRODUCTS_SQL = """
+WITH d AS (SELECT * FROM purchases WHERE status = 'delivered')
+SELECT productID, CAST(SUM(numberOfProduct) AS DOUBLE) AS units FROM d
+WHERE productID IS NOT NULL GROUP BY productID
+HAVING SUM(numberOfProduct) >= 0.01 * (SELECT SUM(numberOfProduct) FROM d)
+"""

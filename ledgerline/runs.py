@@ -129,6 +129,22 @@ def order_reference_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return retail.order_reference_orphans(*_t(spark, folder, "purchases", "shoppers", "catalog"))
 
 
+def frequent_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.frequent_product_pairs(*_t(spark, folder, "purchases"), min_orders=2)
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.approx_distinct_buyers_per_product(*_t(spark, folder, "purchases"))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.approx_heavy_hitter_products(*_t(spark, folder, "purchases"))
+
+
+def sample_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.sample_orders_by_status(*_t(spark, folder, "purchases"), fraction=0.01, seed=7)
+
+
 # Workforce ------------------------------------------------------------------
 
 def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,6 +247,10 @@ def org_subtree_size(spark: SparkSession, folder: str) -> DataFrame:
     return workforce.org_subtree_size(*_t(spark, folder, "staff"))
 
 
+def approx_salary_quantiles_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    return workforce.approx_salary_quantiles_by_department(*_t(spark, folder, "staff"))
+
+
 # Order feed -----------------------------------------------------------------
 
 def order_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
