@@ -99,9 +99,9 @@ def parse_departments(sheets: DataFrame) -> DataFrame:
     return parse_sheets(sheets, "department", DEPARTMENT_COLUMNS)
 
 
-def parse_grades(sheets: DataFrame) -> DataFrame:
+def parse_grades(sheets: DataFrame, with_printed_at: bool = False) -> DataFrame:
     """Salary-grade printouts as typed rows."""
-    return parse_sheets(sheets, "salary_grade", GRADE_COLUMNS, keep=())
+    return parse_sheets(sheets, "salary_grade", GRADE_COLUMNS, keep=("printed_at",) if with_printed_at else ())
 
 
 def cell_kinds(sheets: DataFrame) -> DataFrame:

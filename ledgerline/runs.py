@@ -14,8 +14,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.jobs import feed_load, report, workforce_load
 from ledgerline.plans import feed, retail, roster, workforce
-from ledgerline.sources.tables import read_table
+from ledgerline.session import input_tag, work_folder
+from ledgerline.sources.tables import read_table, table_path
 
 
 # Fixed reporting date for the tenure reports, so a rerun gives the same
@@ -265,10 +267,6 @@ def order_feed_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return feed.dedupe_lines(*_t(spark, folder, "order_feed"))
 
 
-def order_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.merge_feed(*_t(spark, folder, "order_feed"))
-
-
 def order_feed_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     return feed.late_lines(*_t(spark, folder, "order_feed"), lateness_days=7)
 
@@ -309,3 +307,48 @@ def roster_department_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_type_bound_violations(spark: SparkSession, folder: str) -> DataFrame:
     return roster.type_bound_violations(*_t(spark, folder, "roster_sheets"))
+
+
+# Whole jobs -----------------------------------------------------------------
+
+def _job_folder(spark: SparkSession, job: str, folder: str) -> str:
+    return work_folder(spark, f"{job}/{input_tag(folder)}")
+
+
+def favorite_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = _job_folder(spark, "favorite_product_report", folder)
+    path = report.favorite_report_job(spark, table_path(folder, "shoppers"), table_path(folder, "catalog"),
+                                      table_path(folder, "purchases"), out, by="quantity")
+    return report.read_report(spark, path)
+
+
+def favorite_product_report_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    out = _job_folder(spark, "favorite_product_report_by_spend", folder)
+    path = report.favorite_report_job(spark, table_path(folder, "shoppers"), table_path(folder, "catalog"),
+                                      table_path(folder, "purchases"), out, by="spend")
+    return report.read_report(spark, path)
+
+
+def order_feed_load(spark: SparkSession, folder: str) -> DataFrame:
+    base = _job_folder(spark, "order_feed_load", folder)
+    table, quarantine, ledger = f"{base}/order_lines", f"{base}/quarantine", f"{base}/ledger"
+    feed_load.load_feed(spark, read_table(spark, folder, "order_feed"), table, quarantine, ledger)
+    return feed_load.read_loaded(spark, table, ledger)
+
+
+def order_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
+    table = _job_folder(spark, "order_feed_merge", folder) + "/order_line_state"
+    return feed_load.upsert_order_lines(spark, read_table(spark, folder, "order_feed"), table)
+
+
+def workforce_reload(spark: SparkSession, folder: str) -> DataFrame:
+    base = _job_folder(spark, "workforce_reload", folder)
+    database = f"workforce_{input_tag(folder)}"
+    return workforce_load.reload_workforce(spark, read_table(spark, folder, "roster_sheets"), database, base)
+
+
+def staff_merge_from_roster(spark: SparkSession, folder: str) -> DataFrame:
+    staff_table = _job_folder(spark, "staff_merge_from_roster", folder) + "/employees"
+    read_table(spark, folder, "staff").write.mode("overwrite").parquet(staff_table)
+    return workforce_load.merge_staff_table(spark, staff_table, read_table(spark, folder, "roster_sheets"),
+                                            read_table(spark, folder, "departments"))
