@@ -18,6 +18,7 @@ from ledgerline.jobs import feed_load, report, workforce_load
 from ledgerline.plans import feed, retail, roster, workforce
 from ledgerline.session import input_tag, work_folder
 from ledgerline.sources.tables import read_table, table_path
+from ledgerline.streaming import feed_stream
 
 
 # Fixed reporting date for the tenure reports, so a rerun gives the same
@@ -352,3 +353,34 @@ def staff_merge_from_roster(spark: SparkSession, folder: str) -> DataFrame:
     read_table(spark, folder, "staff").write.mode("overwrite").parquet(staff_table)
     return workforce_load.merge_staff_table(spark, staff_table, read_table(spark, folder, "roster_sheets"),
                                             read_table(spark, folder, "departments"))
+
+
+# Streaming ------------------------------------------------------------------
+
+def _feed_source(folder: str) -> str:
+    # The feed table is one file; a one-file glob lets the file stream source watch it.
+    return f"{folder.rstrip('/')}/order_feed{{.parquet}}"
+
+
+def _stream_latest_lines(spark: SparkSession, folder: str) -> DataFrame:
+    base = _job_folder(spark, "order_feed_stream_lines", folder)
+    query = feed_stream.start_latest_lines(feed_stream.read_feed_stream(spark, _feed_source(folder)),
+                                           f"{base}/state_log", f"{base}/checkpoint")
+    query.awaitTermination()
+    return feed_stream.current_lines(spark, f"{base}/state_log")
+
+
+def order_feed_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.running_totals(_stream_latest_lines(spark, folder))
+
+
+def order_feed_stream_favorites(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_stream.current_favorites(_stream_latest_lines(spark, folder))
+
+
+def order_feed_daily_units(spark: SparkSession, folder: str) -> DataFrame:
+    base = _job_folder(spark, "order_feed_stream_arrivals", folder)
+    query = feed_stream.start_first_arrivals(feed_stream.read_feed_stream(spark, _feed_source(folder)),
+                                             f"{base}/state_log", f"{base}/checkpoint")
+    query.awaitTermination()
+    return feed_stream.on_time_daily_units(feed_stream.current_first_arrivals(spark, f"{base}/state_log"), 7)
