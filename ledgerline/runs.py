@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs import feed_load, report, workforce_load
-from ledgerline.plans import feed, retail, roster, workforce
+from ledgerline.plans import feed, learned, retail, roster, workforce
 from ledgerline.session import input_tag, work_folder
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import feed_stream
@@ -148,6 +148,14 @@ def sample_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return retail.sample_orders_by_status(*_t(spark, folder, "purchases"), fraction=0.01, seed=7)
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.product_recommendations(*_t(spark, folder, "purchases", "catalog"), k=10)
+
+
+def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return learned.shopper_segments(*_t(spark, folder, "purchases", "catalog"), k=4)
+
+
 # Workforce ------------------------------------------------------------------
 
 def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:
