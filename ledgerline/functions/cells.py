@@ -21,6 +21,18 @@ NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"         # any number of decimals
 PAD_PATTERN = r"^[ \t]+|[ \t]+$"
 
 
+def with_computed(df, name: str, expr: Column):
+    """Add column ``name`` = ``expr``, evaluated once per row.
+
+    Many typed cells are derived from one split of the line.  Left as a
+    plain projection, the optimizer inlines the split into every use (and
+    into pushed-down filters), re-splitting the line dozens of times per
+    row.  Producing it from a one-element ``explode`` makes it a generated
+    column that later expressions reference instead of recompute.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

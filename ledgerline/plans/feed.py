@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.cells import blank_to_null, date_value, int_value, invalid, long_value, split_cells
+from ledgerline.functions.cells import (blank_to_null, date_value, int_value, invalid, long_value, split_cells,
+                                        with_computed)
 
 ORDER_COLUMNS = ["customerID", "orderID", "productID", "numberOfProduct", "orderDate", "status"]
 FEED_KEY = ["file_name", "line_no", "received_at"]
@@ -37,11 +38,14 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     ``reason`` is NULL for a good line, else 'empty', 'cell_count' or
     'bad_value' (first matching, in that order).
     """
-    text = _strip_cr(F.col("line"))
-    cells = split_cells(text, "\t")
+    rows = with_computed(feed, "_text", _strip_cr(F.col("line")))
+    rows = with_computed(rows, "_cells", split_cells(F.col("_text"), "\t"))
+    text, cells = F.col("_text"), F.col("_cells")
     raw = [blank_to_null(F.try_element_at(cells, F.lit(i + 1))) for i in range(6)]
-    typed = [long_value(raw[0]), long_value(raw[1]), long_value(raw[2]), int_value(raw[3]),
-             date_value(raw[4]), raw[5]]
+    converters = [long_value, long_value, long_value, int_value, date_value]
+    rows = with_computed(rows, "_typed", F.struct(*[conv(r).alias(c) for conv, r, c
+                                                    in zip(converters, raw, ORDER_COLUMNS)]))
+    typed = [F.col(f"_typed.{c}") for c in ORDER_COLUMNS[:5]] + [raw[5]]
     bad_value = invalid(raw[0], typed[0])
     for r, t in zip(raw[1:5], typed[1:5]):
         bad_value = bad_value | invalid(r, t)
@@ -50,7 +54,7 @@ def classify_lines(feed: DataFrame) -> DataFrame:
     reason = (F.when(empty, F.lit("empty"))
               .when(wrong_count, F.lit("cell_count"))
               .when(bad_value, F.lit("bad_value")))
-    return feed.select(*FEED_KEY, "line",
+    return rows.select(*FEED_KEY, "line",
                        *[t.alias(c) for t, c in zip(typed, ORDER_COLUMNS)],
                        (wrong_count | bad_value).alias("malformed"),
                        reason.alias("reason"))

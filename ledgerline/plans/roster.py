@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cells import (classify_cell, date_value, decimal_value, exceeds_decimal,
                                         exceeds_varchar, int_value, invalid, long_value, split_cells,
-                                        split_trim, strip_pad)
+                                        split_trim, strip_pad, with_computed)
 from ledgerline.sources.tables import DECIMAL_LIMITS, VARCHAR_LIMITS
 
 SHEET_KEY = ["sheet_id", "line_no"]
@@ -73,18 +73,19 @@ def _bind(header: Column, cells: Column, name: str) -> Column:
 
 def parse_sheets(sheets: DataFrame, sheet_name: str, columns: dict, keep=("printed_at",)) -> DataFrame:
     """Typed rows of the sheets named ``sheet_name``, one per data line."""
-    lines = data_lines(sheets.filter(F.col("sheet_name") == sheet_name)) \
-        .withColumn("_cells", split_trim(F.col("line"), "|"))
+    lines = with_computed(data_lines(sheets.filter(F.col("sheet_name") == sheet_name)),
+                          "_cells", split_trim(F.col("line"), "|"))
     header, cells = F.col("header"), F.col("_cells")
+    raws = {name: _bind(header, cells, name) for name in columns}
+    lines = with_computed(lines, "_typed", F.struct(*[
+        (convert(raws[name]) if convert is not None else raws[name]).alias(name)
+        for name, convert in columns.items()]))
     outs, bad = [], F.lit(False)
     for name, convert in columns.items():
-        raw = _bind(header, cells, name)
-        if convert is None:
-            outs.append(raw.alias(name))
-        else:
-            typed = convert(raw)
-            outs.append(typed.alias(name))
-            bad = bad | F.coalesce(invalid(raw, typed), F.lit(False))
+        typed = F.col(f"_typed.{name}")
+        outs.append(typed.alias(name))
+        if convert is not None:
+            bad = bad | F.coalesce(invalid(raws[name], typed), F.lit(False))
     count_differs = F.coalesce(F.size(cells) != F.size(header), F.lit(True))
     return lines.select(*SHEET_KEY, *keep, *outs, (count_differs | bad).alias("malformed"))
 
