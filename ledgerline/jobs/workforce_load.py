@@ -57,10 +57,12 @@ def latest_versions(accepted: DataFrame, key: str, cols) -> DataFrame:
 
 
 def plan_reload(sheets: DataFrame) -> dict:
-    """Screened and resolved rows for each table (no side effects)."""
-    deps = _screen(roster.parse_departments(sheets), "dep_id", ["dep_name", "dep_location"])
-    emps = _screen(roster.parse_staff(sheets), "emp_id", ["emp_name", "job_name"])
-    grades = _screen(roster.parse_grades(sheets, with_printed_at=True), "grade", [])
+    """Screened and resolved rows for each table (no side effects besides checkpoints)."""
+    # Each screened table feeds the winners, the counts, the quarantine and the
+    # insert, so it is parsed once and checkpointed.
+    deps = _screen(roster.parse_departments(sheets), "dep_id", ["dep_name", "dep_location"]).checkpoint(eager=True)
+    emps = _screen(roster.parse_staff(sheets), "emp_id", ["emp_name", "job_name"]).checkpoint(eager=True)
+    grades = _screen(roster.parse_grades(sheets, with_printed_at=True), "grade", []).checkpoint(eager=True)
 
     dep_win = latest_versions(deps.filter(F.col("reason").isNull()), "dep_id", DEPARTMENT_COLUMNS)
     grade_win = latest_versions(grades.filter(F.col("reason").isNull()), "grade", GRADE_COLUMNS)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-CHECKPOINT_EVERY = 1
+CHECKPOINT_EVERY = 2
 _rounds = [0]
 
 

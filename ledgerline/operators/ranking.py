@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_RANGE_BUCKETS = 4096
+# Up to this many distinct values are ranked in one range (one sorted task).
+SINGLE_RANGE_MAX = 200_000
 
 
 def _names(cols) -> list[str]:
@@ -110,8 +112,10 @@ def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first:
        a prefix sum over the (few) range totals gives each range's offset.
     4. Join the rank back to the rows on the value, NULL matching NULL.
 
-    Only step 2 runs an eager job (the quantile sketch), and only the range
-    totals, whose size is bounded by the number of ranges, are broadcast.
+    Building the plan runs eager jobs: a checkpoint of the input, a count of
+    its distinct values and, above ``SINGLE_RANGE_MAX`` distinct values, the
+    quantile sketch.  Only the range totals, whose size is bounded by the
+    number of ranges, are broadcast.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -121,12 +125,17 @@ def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first:
     buckets = max(1, min(int(buckets), MAX_RANGE_BUCKETS))
 
     dtype = df.schema[value].dataType
+    # The input is read for the counts, the sketch and the join back:
+    # checkpoint it once so an expensive input is computed only once.
+    df = df.checkpoint(eager=True)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     sign = -1.0 if descending else 1.0
     nonnull = counts.filter(F.col(value).isNotNull()) \
         .withColumn("_key", _numeric_key(F.col(value), dtype) * F.lit(sign))
 
-    probs = [i / buckets for i in range(1, buckets)]
+    # Few distinct values fit one range: skip the sketch job.
+    few = nonnull.count() <= SINGLE_RANGE_MAX
+    probs = [i / buckets for i in range(1, buckets)] if not few else []
     cuts = nonnull.approxQuantile("_key", probs, 1.0 / (4 * buckets)) if probs else []
     cuts = sorted(set(float(x) for x in cuts))
     splits = [float("-inf")] + cuts + [float("inf")]

@@ -164,8 +164,8 @@ def spend_rank_global(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     The rank compares exact decimal spend and is computed with
     :func:`rank_global`, which never gathers all customers in one task.
     """
-    exact = _customer_spend_exact(purchases, catalog).filter(F.col("spend").isNotNull()) \
-        .select("customerID", "spend")
+    pairs = spend_totals(purchases, catalog)
+    exact = pairs.groupBy("customerID").agg(F.sum("spend").alias("spend"))
     ranked = rank_global(exact, "spend", descending=True, nulls_first=False)
     return ranked.select("customerID", F.col("spend").cast("double").alias("spend"), "rank")
 
