@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import roster
 from ledgerline.plans.roster import ROSTER_DEPARTMENT_PARSE_SQL, ROSTER_GRADE_PARSE_SQL, ROSTER_STAFF_PARSE_SQL
+from ledgerline.sources.catalog import create_table, drop_table, insert_rows
 from ledgerline.sources.tables import VARCHAR_LIMITS
 
 VERSION_ORDER = ["printed_at", "sheet_id", "line_no"]
@@ -119,19 +120,16 @@ def reload_workforce(spark: SparkSession, sheets: DataFrame, database: str, loca
     """
     plan = plan_reload(sheets)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.employees")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.department")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.salary_grade")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.workforce_rejects")
+    for name in ("employees", "department", "salary_grade", "workforce_rejects"):
+        drop_table(spark, f"{database}.{name}")
     for name in ("department", "employees", "salary_grade"):
-        spark.sql(f"CREATE TABLE {database}.{name} ({DDL[name]}) USING parquet LOCATION '{location}/{name}'")
-    spark.sql(f"CREATE TABLE {database}.workforce_rejects (table_name STRING, sheet_id BIGINT, line_no INT, "
-              f"reason STRING) USING parquet LOCATION '{location}/workforce_rejects'")
+        create_table(spark, f"{database}.{name}", DDL[name], f"{location}/{name}")
+    create_table(spark, f"{database}.workforce_rejects",
+                 "table_name STRING, sheet_id BIGINT, line_no INT, reason STRING", f"{location}/workforce_rejects")
     for name in ("department", "employees", "salary_grade"):
         _, winners, cols = plan[name]
-        winners.filter(F.col("reason").isNull()).select(*cols) \
-            .write.insertInto(f"{database}.{name}", overwrite=True)
-    rejected_rows(plan).write.insertInto(f"{database}.workforce_rejects", overwrite=True)
+        insert_rows(winners.filter(F.col("reason").isNull()).select(*cols), f"{database}.{name}", overwrite=True)
+    insert_rows(rejected_rows(plan), f"{database}.workforce_rejects", overwrite=True)
     return reload_counts(plan)
 
 
