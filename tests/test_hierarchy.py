@@ -96,3 +96,10 @@ def test_long_chain_and_loops(spark):
     assert got == Counter((e, a, i + 1) for e, p in chains.items() for i, a in enumerate(p))
     got = Counter(tuple(r) for r in workforce.management_cycles(staff).collect())
     assert got == Counter((e, n, c) for e, (n, c) in cycles.items())
+
+
+@pytest.mark.parametrize("name", ["management_chain", "management_depth", "management_cycles", "org_subtree_size"])
+def test_matches_recursive_sql(spark, sf001, name):
+    from ledgerline.plans import workforce as w
+    from tests.oracle import assert_same
+    assert_same(getattr(runs, name)(spark, sf001), sf001, getattr(w, name.upper() + "_SQL"))
