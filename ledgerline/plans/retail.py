@@ -376,6 +376,27 @@ def sample_orders_by_status(purchases: DataFrame, fraction: float = 0.01, seed:
     return bernoulli_sample(purchases, fraction, seed)
 
 
+def delivered_status_variants(purchases: DataFrame) -> DataFrame:
+    """Lines left out of every delivered total because their status only looks delivered.
+
+    A variant is a status that is 'delivered' after trimming spaces and
+    lower-casing but is not exactly 'delivered' ('Delivered', 'DELIVERED',
+    'delivered ').  One row per customer (NULL included) and raw variant,
+    with its lines and units, to size what the exact-status rule excludes.
+    """
+    near = (F.lower(F.trim(F.col("status"))) == DELIVERED) & (F.col("status") != DELIVERED)
+    return (purchases.filter(near).groupBy("customerID", "status")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("numberOfProduct").cast("bigint").alias("units")))
+
+
+def shopper_status_normalised(shoppers: DataFrame) -> DataFrame:
+    """Shopper rows per status after trimming and lower-casing, with the raw spellings seen."""
+    norm = F.lower(F.trim(F.col("status")))
+    return (shoppers.groupBy(norm.alias("status"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"),
+                 F.array_sort(F.collect_set("status")).alias("spellings")))
+
+
 CUSTOMER_PRODUCT_TOTALS_SQL = """
 SELECT customerID, productID, CAST(SUM(numberOfProduct) AS BIGINT) AS sum_num
 FROM purchases WHERE status = 'delivered'
@@ -629,3 +650,15 @@ SELECT productID, CAST(SUM(numberOfProduct) AS DOUBLE) AS units FROM d
 WHERE productID IS NOT NULL GROUP BY productID
 HAVING SUM(numberOfProduct) >= 0.01 * (SELECT SUM(numberOfProduct) FROM d)
 """
+
+DELIVERED_STATUS_VARIANTS_SQL = """
+SELECT customerID, status, COUNT(*) AS lines, CAST(SUM(numberOfProduct) AS BIGINT) AS units
+FROM purchases WHERE lower(trim(status)) = 'delivered' AND status <> 'delivered'
+GROUP BY customerID, status
+"""
+
+SHOPPER_STATUS_NORMALISED_SQL = """
+SELECT lower(trim(status)) AS status, COUNT(*) AS rows, COUNT(DISTINCT id) AS ids,
+       COALESCE(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []::VARCHAR[]) AS spellings
+FROM shoppers GROUP BY lower(trim(status))
+"""

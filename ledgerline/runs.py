@@ -156,6 +156,14 @@ def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
     return learned.shopper_segments(*_t(spark, folder, "purchases", "catalog"), k=4)
 
 
+def delivered_status_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.delivered_status_variants(*_t(spark, folder, "purchases"))
+
+
+def shopper_status_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    return retail.shopper_status_normalised(*_t(spark, folder, "shoppers"))
+
+
 # Workforce ------------------------------------------------------------------
 
 def paid_above_manager(spark: SparkSession, folder: str) -> DataFrame:

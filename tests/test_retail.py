@@ -30,6 +30,8 @@ CASES = [
     ("customer_order_span", retail.CUSTOMER_ORDER_SPAN_SQL),
     ("repeat_product_buyers", retail.REPEAT_PRODUCT_BUYERS_SQL),
     ("top_products_per_customer", retail.TOP_PRODUCTS_PER_CUSTOMER_SQL),
+    ("delivered_status_variants", retail.DELIVERED_STATUS_VARIANTS_SQL),
+    ("shopper_status_normalised", retail.SHOPPER_STATUS_NORMALISED_SQL),
 ]
 
 
