@@ -72,6 +72,15 @@ def manager_links(staff: DataFrame) -> DataFrame:
     return j.select("emp_id", F.col("_mid").alias("up"), ends.alias("ends"))
 
 
+def _step(df: DataFrame, i: int) -> DataFrame:
+    """For fixed-count loops: checkpoint every other round, keep the next lazy.
+
+    No count is needed to decide when to stop, so a lazy round costs no job;
+    the plan grows by at most one self-join before the next checkpoint.
+    """
+    return df.checkpoint(eager=True) if i % 2 == 1 else df
+
+
 def _rank_to_stop(start: DataFrame, until_stable: bool) -> DataFrame:
     """Pointer jumping towards stop nodes.
 
@@ -99,10 +108,10 @@ def _rank_to_stop(start: DataFrame, until_stable: bool) -> DataFrame:
 
 def _jump_pow2(pairs: DataFrame, rounds: int) -> DataFrame:
     """emp_id -> f^(2^rounds)(emp_id) for employees whose walk never ends."""
-    state = _cut(pairs)
-    for _ in range(rounds):
+    state = pairs
+    for i in range(rounds):
         t = state.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
-        state = _cut(state.join(t, state["to"] == t["_t"]).select("emp_id", F.col("_to").alias("to")))
+        state = _step(state.join(t, state["to"] == t["_t"]).select("emp_id", F.col("_to").alias("to")), i)
     return state
 
 
@@ -114,6 +123,8 @@ def _cycle_members(links: DataFrame, looping: DataFrame) -> DataFrame:
     loop member is hit, so the loop members are exactly the landing points.
     """
     n = looping.count()
+    if n == 0:
+        return looping.sparkSession.createDataFrame([], "emp_id bigint, cycle_length int, cycle_id bigint")
     rounds = max(1, (max(n, 1) - 1).bit_length())
     first = looping.select("emp_id").join(links.select("emp_id", F.col("up").alias("to")), "emp_id")
     landed = _jump_pow2(first, rounds)
@@ -122,11 +133,11 @@ def _cycle_members(links: DataFrame, looping: DataFrame) -> DataFrame:
     # Smallest id on each loop: min over 2^k consecutive members, doubling k.
     step = members.join(links.select("emp_id", F.col("up").alias("to")), "emp_id") \
         .select("emp_id", "to", F.least("emp_id", "to").alias("low"))
-    state = _cut(step)
-    for _ in range(max(1, (max(m, 1) - 1).bit_length())):
+    state = step
+    for i in range(max(1, (max(m, 1) - 1).bit_length())):
         t = state.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"), F.col("low").alias("_low"))
-        state = _cut(state.join(t, state["to"] == t["_t"]).select(
-            "emp_id", F.col("_to").alias("to"), F.least("low", "_low").alias("low")))
+        state = _step(state.join(t, state["to"] == t["_t"]).select(
+            "emp_id", F.col("_to").alias("to"), F.least("low", "_low").alias("low")), i)
     sizes = state.groupBy(F.col("low").alias("_cid")).agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
     return _cut(state.join(sizes, state["low"] == sizes["_cid"])
                 .select("emp_id", "cycle_length", F.col("low").alias("cycle_id")))
