@@ -36,7 +36,7 @@ def check_primary_key(df: DataFrame, keys, rows_col: str = "rows") -> DataFrame:
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
     """Child rows whose non-NULL reference has no parent row."""
-    p = parent.select(F.col(parent_col).alias("_parent_key"))
+    p = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
     return (child.filter(F.col(child_col).isNotNull())
             .join(p, F.col(child_col) == p["_parent_key"], "left_anti"))
 

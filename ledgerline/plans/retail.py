@@ -234,7 +234,9 @@ def order_status_counts(purchases: DataFrame) -> DataFrame:
 
 def catalog_never_delivered(catalog: DataFrame, purchases: DataFrame) -> DataFrame:
     """Catalog rows whose id (or NULL id) never appears on a delivered line."""
-    sold = delivered(purchases).filter(F.col("productID").isNotNull()).select("productID")
+    # Distinct ids first: the delivered lines shrink to one row per product
+    # (map-side) before they meet the catalog.
+    sold = delivered(purchases).filter(F.col("productID").isNotNull()).select("productID").distinct()
     return catalog.join(sold, catalog["id"] == sold["productID"], "left_anti") \
         .select("id", "name", "price", "numberOfProducts")
 
