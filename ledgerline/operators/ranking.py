@@ -102,7 +102,8 @@ def _numeric_key(c: Column, dtype: T.DataType) -> Column:
 
 
 def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first: bool = False,
-                rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
+                rank_col: str = "rank", buckets: int | None = None,
+                single_range_max: int = SINGLE_RANGE_MAX) -> DataFrame:
     """Company-wide ``RANK()`` without moving all rows into one partition.
 
     1. Count rows per distinct value (partial aggregation absorbs hot values).
@@ -134,7 +135,7 @@ def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first:
         .withColumn("_key", _numeric_key(F.col(value), dtype) * F.lit(sign))
 
     # Few distinct values fit one range: skip the sketch job.
-    few = nonnull.count() <= SINGLE_RANGE_MAX
+    few = nonnull.count() <= single_range_max
     probs = [i / buckets for i in range(1, buckets)] if not few else []
     cuts = nonnull.approxQuantile("_key", probs, 1.0 / (4 * buckets)) if probs else []
     cuts = sorted(set(float(x) for x in cuts))
