@@ -54,25 +54,41 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def sink_single_file(df: DataFrame, folder: str, file_name: str, order_by) -> str:
     """Write ``df`` sorted by ``order_by`` as one headerless TSV file ``folder/file_name``.
 
-    The sort is a distributed range sort; the sorted partitions are then
-    concatenated in order by one writer task, which a single output file
-    requires.  ``folder`` is rewritten on every run (Spark's overwrite), and
-    the one part file Spark commits is renamed to the fixed name.  Returns
-    the file's path.
+    The sort is a distributed range sort, so partition i holds the i-th
+    range of the order.  On a file system that can concatenate files in
+    place (HDFS), every range is written by its own task and the parts are
+    joined by a metadata-only ``concat``; elsewhere the sorted ranges are
+    streamed in order through one writer task, which a single plain file
+    requires.  ``folder`` is rewritten on every run (Spark's overwrite) and
+    the result is renamed to the fixed name.  Returns the file's path.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order_by).coalesce(1)
-    sink_tsv(ordered, folder)
     jvm, fs, root = _hadoop_fs(spark, folder)
-    parts = [s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    can_concat = fs.getScheme() == "hdfs"
+    ordered = df.orderBy(*order_by)
+    sink_tsv(ordered if can_concat else ordered.coalesce(1), folder)
+    parts = sorted((s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("part-")),
+                   key=lambda p: p.getName())
     target = jvm.org.apache.hadoop.fs.Path(root, file_name)
+    if not parts:
+        fs.create(target, True).close()
+        return target.toString()
+    if len(parts) > 1:
+        if not can_concat:
+            raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+        fs.concat(parts[0], _path_array(spark, parts[1:]))
     if not fs.rename(parts[0], target):
         raise RuntimeError(f"could not rename {parts[0]} to {target}")
     return target.toString()
 
 
+def _path_array(spark: SparkSession, paths):
+    arr = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(paths))
+    for i, p in enumerate(paths):
+        arr[i] = p
+    return arr
+
+
 def new_run_folder(root: str, prefix: str) -> str:
     """A fresh, uniquely named folder path under ``root`` for one run's files."""
     return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
