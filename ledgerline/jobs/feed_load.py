@@ -92,19 +92,36 @@ MERGED_COLUMNS = ["orderID", "productID", "customerID", "numberOfProduct", "orde
                   "received_at", "file_name", "line_no"]
 
 
-def upsert_order_lines(spark: SparkSession, feed: DataFrame, table: str) -> DataFrame:
+# Order ids per state-table partition.  New orders arrive with new ids, so a
+# batch of landed files touches few ranges; resent lines touch their old range.
+ORDER_IDS_PER_PARTITION = 1 << 20
+
+
+def upsert_order_lines(spark: SparkSession, feed: DataFrame, table: str,
+                       ids_per_partition: int = ORDER_IDS_PER_PARTITION) -> DataFrame:
     """Upsert the feed's good lines into the order-line state table at ``table``.
 
     The state holds one row per (orderID, productID): the line with the
     latest received_at, then greatest file_name, then greatest line_no.
     Taking that maximum over (state + new lines) gives the same state in
     whatever order files are merged, and merging the same files again
-    changes nothing.  The new state is checkpointed before it replaces the
-    table it was computed from.
+    changes nothing.
+
+    The table is partitioned by orderID range (``order_range``), a function
+    of the key, so a key lives in exactly one partition.  Only the ranges the
+    new lines touch are read, merged and rewritten (dynamic partition
+    overwrite); the rest of the table is left alone.  The merged ranges are
+    checkpointed before they replace the partitions they were read from.
     """
-    incoming = good_lines(feed)
+    part = F.floor(F.col("orderID") / F.lit(ids_per_partition)).cast("bigint")
+    incoming = latest_per_key(good_lines(feed)).select(*MERGED_COLUMNS).withColumn("order_range", part)
     if _exists(spark, table):
-        incoming = incoming.select(*MERGED_COLUMNS).unionByName(spark.read.parquet(table).select(*MERGED_COLUMNS))
-    state = latest_per_key(incoming).select(*MERGED_COLUMNS).checkpoint(eager=True)
-    state.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+        touched = incoming.select("order_range").distinct()
+        current = spark.read.parquet(table).join(touched, "order_range", "left_semi") \
+            .select(*MERGED_COLUMNS, "order_range")
+        incoming = latest_per_key(incoming.unionByName(current)).select(*MERGED_COLUMNS) \
+            .withColumn("order_range", part)
+    merged = incoming.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_range").parquet(table))
+    return spark.read.parquet(table).select(*MERGED_COLUMNS)

@@ -430,7 +430,7 @@ def order_feed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed's good lines into the order-line state table at ``table``."""
-    table = _job_folder(spark, "order_feed_merge", folder) + "/order_line_state"
+    table = _job_folder(spark, "order_feed_merge", folder) + "/order_lines_by_range"
     return feed_load.upsert_order_lines(spark, read_table(spark, folder, "order_feed"), table)
 
 

@@ -78,9 +78,10 @@ def test_upsert_is_order_independent_and_idempotent(spark, sf0001):
     table = tempfile.mkdtemp(prefix="upsert-") + "/state"
     feed_load.upsert_order_lines(spark, lines.filter(F.col("file_name").isin(late)), table)
     feed_load.upsert_order_lines(spark, lines.filter(F.col("file_name").isin(early)), table)
-    once = Counter(map(tuple, spark.read.parquet(table).collect()))
+    cols = feed_load.MERGED_COLUMNS
+    once = Counter(map(tuple, spark.read.parquet(table).select(*cols).collect()))
     feed_load.upsert_order_lines(spark, lines, table)
-    again = Counter(map(tuple, spark.read.parquet(table).collect()))
+    again = Counter(map(tuple, spark.read.parquet(table).select(*cols).collect()))
     whole = Counter(map(tuple, feed.merge_feed(lines).select(*feed_load.MERGED_COLUMNS).collect()))
     assert once == again == whole
 
@@ -105,3 +106,20 @@ def test_reload_tables_hold_keys_and_reference(spark, sf001):
     again = runs.workforce_reload(spark, sf001).collect()
     assert spark.table(f"{db}.employees").count() == emps.count()
     assert {r[0] for r in again} == {"department", "employees", "salary_grade"}
+
+
+def test_upsert_rewrites_only_touched_order_ranges(spark, sf0001):
+    lines = read_table(spark, sf0001, "order_feed")
+    table = tempfile.mkdtemp(prefix="upsert-ranges-") + "/state"
+    feed_load.upsert_order_lines(spark, lines, table, ids_per_partition=10)
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("order_range=")}
+
+    before = files()
+    assert len(before) > 2
+    one = feed.good_lines(lines).filter(F.col("orderID").isNotNull()).select("orderID").first()[0]
+    feed_load.upsert_order_lines(spark, lines.filter(F.col("line").contains(str(one))), table, ids_per_partition=10)
+    after = files()
+    changed = [d for d in before if before[d] != after.get(d)]
+    assert changed == [f"order_range={one // 10}"]
