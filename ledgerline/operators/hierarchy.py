@@ -25,6 +25,7 @@ manager is an employee:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -192,20 +193,24 @@ def chain(h: Hierarchy) -> DataFrame:
     """
     lam = h.depth.select("emp_id", F.col("depth").alias("lam"))
     base = h.links.filter(F.col("up").isNotNull()).join(lam, "emp_id").filter(F.col("lam") >= 1)
-    paths = _cut(base.select("emp_id", F.col("up").alias("ancestor_id"), F.lit(1).alias("depth")))
+    # Each round materialises only its new links; the chain so far is the
+    # union of those pieces, so earlier rounds are never rewritten.
+    pieces = [_cut(base.select("emp_id", F.col("up").alias("ancestor_id"), F.lit(1).alias("depth")))]
     jump = _cut(h.links.filter(F.col("up").isNotNull()).select("emp_id", F.col("up").alias("to")))
     longest = lam.agg(F.max("lam")).first()[0] or 0
     span = 1
     while span < longest:
+        paths = reduce(DataFrame.unionByName, pieces)
         need = jump.join(lam.filter(F.col("lam") > span), "emp_id")
         far = paths.select(F.col("emp_id").alias("_x"), F.col("ancestor_id").alias("_anc"),
                            F.col("depth").alias("_d"))
         more = need.join(far, need["to"] == far["_x"]).filter(F.col("_d") + span <= F.col("lam")) \
             .select("emp_id", F.col("_anc").alias("ancestor_id"), (F.col("_d") + span).alias("depth"))
-        paths = _cut(paths.unionByName(more))
+        pieces.append(_cut(more))
         t = jump.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
         jump = _cut(jump.join(t, jump["to"] == t["_t"]).select("emp_id", F.col("_to").alias("to")))
         span *= 2
+    paths = reduce(DataFrame.unionByName, pieces)
     return paths.select("emp_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
 
 
