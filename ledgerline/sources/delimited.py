@@ -4,13 +4,12 @@ Readers always take a declared schema (no inference pass over the data) and
 read permissively: a cell that does not fit its type becomes NULL, a short
 row is padded with NULLs and extra cells are dropped.  Writers produce
 headerless text where NULL is an empty field and an empty string is ``""``;
-surrounding spaces are kept, so a value read back equals the value written.
+surrounding spaces are kept, so a value read back equals the value written
+(except the empty string, which Spark's CSV reader returns as NULL).
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -87,8 +86,3 @@ def _path_array(spark: SparkSession, paths):
     for i, p in enumerate(paths):
         arr[i] = p
     return arr
-
-
-def new_run_folder(root: str, prefix: str) -> str:
-    """A fresh, uniquely named folder path under ``root`` for one run's files."""
-    return f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
