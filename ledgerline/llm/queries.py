@@ -7,11 +7,13 @@ folder that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, jaccard_join, phrase_index, pseudonyms, quality_votes
+from ledgerline.llm import byte_bpe, embedding_graph, jaccard_join, phrase_index, pseudonyms, quality_votes, unigram_count, warc
+from ledgerline.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,23 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                              byte_bpe.id_text(F.col("ids"), ranks).alias("listed"), byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
     return decoded.select("doc_id", "n_tokens", F.sha2(F.expr("left(listed, length(listed) - 1)"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has under a unigram piece vocabulary, and characters per token."""
+    counted = _table(spark, folder, "documents").select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_chars"), unigram_count.token_count(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"))
+    return counted.withColumn("chars_per_token", F.try_divide("n_chars", "n_tokens"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, repeated payloads once, and list the records read back."""
+    warc.register(spark)
+    place = work_folder(spark, f"archives-{uuid.uuid4().hex}")
+    warc.mark_revisits(_table(spark, folder, "pages")).write.format("warc").mode("append").save(place)
+    records = spark.read.format("warc").option("payload", "false").load(place)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's number of near duplicates, its group of them, and whether it stays."""
+    return embedding_graph.near_vectors(_table(spark, folder, "embeddings"))
