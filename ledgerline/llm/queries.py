@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, embedding_graph, jaccard_join, phrase_index, pseudonyms, quality_votes, unigram_count, warc
+from ledgerline.llm import byte_bpe, embedding_graph, html_blocks, jaccard_join, phrase_index, pseudonyms, quality_votes, unigram_count, warc
 from ledgerline.session import work_folder
 
 
@@ -100,3 +100,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's number of near duplicates, its group of them, and whether it stays."""
     return embedding_graph.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = _table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", html_blocks.main_text(F.col("html"), html_blocks.train(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
