@@ -27,9 +27,9 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 400_000
 #: Remembered slices per worker; beyond it the memory starts afresh.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 400_000
 #: Bytes up to which scanning all pairs for the lowest is faster than a heap of them.
 SHORT_PIECE = 64
 _NEVER = 1 << 40
