@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, embedding_graph, html_blocks, jaccard_join, phrase_index, pseudonyms, quality_votes, unigram_count, warc
+from ledgerline.llm import byte_bpe, embedding_graph, html_blocks, jaccard_join, phrase_index, pseudonyms, quality_votes, suffix_dedup, unigram_count, warc
 from ledgerline.session import work_folder
 
 
@@ -107,3 +107,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages")
     texts = pages.select("page_id", "url", html_blocks.main_text(F.col("html"), html_blocks.train(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes or more that an earlier document holds."""
+    return suffix_dedup.without_repeats(_table(spark, folder, "documents"))
