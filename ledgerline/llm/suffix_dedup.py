@@ -300,9 +300,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         """Back to each group: its marks that several documents have."""
         for table in _parts(batches):
             lists = [np.frombuffer(x, np.uint32) for x in table["first"].to_pylist()]
-            values, counts = np.unique(np.concatenate(lists), return_counts=True)
-            several = np.union1d(values[counts > 1], _numbers(table["second"], np.uint32))
-            kept = [own[np.isin(own, several)].tobytes() for own in lists]
+            values = np.concatenate([*lists, _numbers(table["second"], np.uint32), _numbers(table["second"], np.uint32)])
+            order = np.argsort(values, kind="stable")
+            equal = values[order[1:]] == values[order[:-1]]
+            several = np.zeros(len(values), bool)
+            several[order] = np.append(equal, False) | np.append(False, equal)
+            ends = np.cumsum([len(own) for own in lists]).tolist()
+            kept = [own[several[end - len(own) : end]].tobytes() for own, end in zip(lists, ends)]
             table = pa.table({"home": table["home"], "part": table["part"], "first": pa.array(kept, pa.binary()), "second": pa.nulls(len(kept), pa.binary())})
             yield from table.filter(pa.array([bool(x) for x in kept])).to_batches()
 
