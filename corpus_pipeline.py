@@ -56,11 +56,10 @@ def hide_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
+    """Token ids of each document."""
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.withColumn("ids", byte_bpe.encode(F.col("text"), ranks))
-    restored = byte_bpe.decode(F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), restored.alias("restored"))
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    return encoded.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -18,7 +18,9 @@ from __future__ import annotations
 import base64
 import heapq
 import sys
+from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import repeat
 
 import numpy as np
@@ -27,9 +29,9 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CHUNK_CHARS = 400_000
+CHUNK_CHARS, SLICE_ROWS = 400_000, 256
 #: Remembered slices per worker; beyond it the memory starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 #: Bytes up to which scanning all pairs for the lowest is faster than a heap of them.
 SHORT_PIECE = 64
 _NEVER = 1 << 40
@@ -236,11 +238,10 @@ def render(lists: pa.ListArray, words: list[bytes]) -> pa.Array:
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(words):
             raise ValueError("an id is not in the vocabulary")
         joined, ends = spread(table, limits, ids)
-        cuts = np.append(0, ends)[bounds[k : last + 1] - bounds[k]].tolist()
-        joined = joined.tobytes()
-        out += [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+        cuts = np.append(0, ends)[bounds[k : last + 1] - bounds[k]].astype(np.int32)
+        out.append(pa.BinaryArray.from_buffers(pa.binary(), last - k, [None, pa.py_buffer(cuts), pa.py_buffer(joined)]))
         k = last
-    return pa.array(out, pa.binary())
+    return pa.concat_arrays(out) if out else pa.array([], pa.binary())
 
 
 def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
@@ -266,13 +267,24 @@ def encode_texts(texts: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out), counts
 
 
+@lru_cache(2)
+def _tokens(path: str) -> list[bytes]:
+    return sorted(_ranks(path), key=_ranks(path).get)
+
+
+def _lists(texts: pa.Array, path: str) -> Iterator[pa.ListArray]:
+    """Ids of a batch of texts, a few texts at a time."""
+    for k in range(0, len(texts), SLICE_ROWS):
+        values, counts = encode_texts(texts.slice(k, SLICE_ROWS).to_pylist(), path)
+        yield pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
+
+
 def encode(text: Column, vocabulary: str) -> Column:
     """Token ids (array<int>) of a text column; ``vocabulary``: path of a rank file that every worker can open."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        values, counts = encode_texts(texts.to_pylist(), vocabulary)
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *_lists(texts, vocabulary)])
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -282,16 +294,27 @@ def decode(ids: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        return render(lists, sorted(_ranks(vocabulary), key=_ranks(vocabulary).get))
+        return render(lists, _tokens(vocabulary))
 
     return joined(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def id_text(ids: Column, vocabulary: str) -> Column:
-    """Token ids in decimal, each followed by a comma (binary)."""
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """A struct to check a corpus by: ``n_tokens``, and SHA-256 of the ids and of the bytes decoded from them.
 
-    @F.arrow_udf("binary")
-    def decimals(lists: pa.Array) -> pa.Array:
-        return render(lists, [b"%d," % k for k in range(len(_ranks(vocabulary)))])
+    Ids are written in decimal with commas between them.  They stay in the
+    worker, so this takes much less memory than encoding and decoding columns.
+    """
+
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        tokens, out = _tokens(vocabulary), []
+        decimals = [b"%d," % k for k in range(len(tokens))]
+        for lists in _lists(texts, vocabulary):
+            listed, decoded = (render(lists, words) for words in (decimals, tokens))
+            for n, ids, data in zip(np.diff(lists.offsets).tolist(), listed, decoded):
+                out.append((n, sha256(memoryview(ids.as_buffer())[:-1]).hexdigest(), sha256(data.as_buffer()).hexdigest()))
+        columns = list(zip(*out)) or [[]] * 3
+        return pa.StructArray.from_arrays([pa.array(columns[0], pa.int64()), *(pa.array(x, pa.string()) for x in columns[1:])], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decimals(F.coalesce(ids, F.array().cast("array<int>")))
+    return digests(F.coalesce(text, F.lit("")))

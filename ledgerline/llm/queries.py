@@ -75,11 +75,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of each document's byte-level BPE ids and of the bytes decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                             byte_bpe.id_text(F.col("ids"), ranks).alias("listed"), byte_bpe.decode(F.col("ids"), ranks).alias("decoded"))
-    return decoded.select("doc_id", "n_tokens", F.sha2(F.expr("left(listed, length(listed) - 1)"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    return _table(spark, folder, "documents").select("doc_id", byte_bpe.round_trip(F.col("text"), ranks).alias("checked")).select("doc_id", "checked.*")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
