@@ -10,15 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns a text cell must match to be accepted as a typed value.
-INTEGER_PATTERN = r"^-?[0-9]+$"          # optional minus sign, ASCII digits
-DIGITS_PATTERN = r"^[0-9]+$"             # ASCII digits only (an unsigned integer)
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"   # yyyy-MM-dd
-DECIMAL_2_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"  # up to two decimals
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"         # any number of decimals
+# Patterns a text cell must match to be accepted as a typed value.  They end in \z,
+# as $ would also accept a line end after the value.
+INTEGER_PATTERN = r"\A-?[0-9]+\z"          # optional minus sign, ASCII digits
+DIGITS_PATTERN = r"\A[0-9]+\z"             # ASCII digits only (an unsigned integer)
+DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"   # yyyy-MM-dd, from year 1
+DECIMAL_2_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"  # up to two decimals
+NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"         # any number of decimals
 
 # Characters trimmed from both ends of a printed cell.
-PAD_PATTERN = r"^[ \t]+|[ \t]+$"
+PAD_PATTERN = r"\A[ \t]+|[ \t]+\z"
 
 
 def with_computed(df, name: str, expr: Column):
@@ -92,7 +93,7 @@ def date_value(cell) -> Column:
 def decimal_value(cell, precision: int, scale: int = 2) -> Column:
     """DECIMAL(p,s) from an optional '-', digits and up to ``scale`` decimals that fit."""
     c = _col(cell)
-    pattern = r"^-?[0-9]+(\.[0-9]{1,%d})?$" % scale
+    pattern = r"\A-?[0-9]+(\.[0-9]{1,%d})?\z" % scale
     return F.when(c.rlike(pattern), c.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -14,6 +14,8 @@ overwritten on every run, so a rerun yields the same tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,11 @@ def rejected_rows(plan: dict) -> DataFrame:
 def reload_workforce(spark: SparkSession, sheets: DataFrame, database: str, location: str) -> DataFrame:
     """Drop, create and load department, employees and salary_grade; return the counts.
 
-    ``location`` is a folder shared by the cluster; each table and the
-    ``workforce_rejects`` quarantine live in a sub-folder of it.
+    ``location`` is a folder shared by the cluster; each load puts the tables
+    and the ``workforce_rejects`` quarantine in a new sub-folder of it, so
+    whoever has opened the tables of an earlier load can go on reading them.
     """
+    location = f"{location}/{uuid.uuid4().hex}"
     plan = plan_reload(sheets)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in ("employees", "department", "salary_grade", "workforce_rejects"):

@@ -56,10 +56,12 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, min_share: float, out: s
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+    """Keep each row of a Parquet table independently with probability ``fraction``.
 
     Every stratum (any grouping of the rows) is sampled at the same
-    fraction.  The draw depends on the seed and on the input's partitioning,
-    so the same input files and seed give the same rows.
+    fraction.  The draw is a hash of the seed and of the row's file name and
+    place in the file, so it doesn't depend on how the scan is split.
+    ``df`` must come straight from the files, as read.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return df.filter(draw < round(fraction * (1 << 40)))

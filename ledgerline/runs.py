@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.jobs import feed_load, report, workforce_load
 from ledgerline.plans import feed, learned, retail, roster, workforce
@@ -456,8 +457,16 @@ def _feed_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/order_feed{{.parquet}}"
 
 
+def _feed_version(spark: SparkSession, folder: str) -> str:
+    """Changes when the feed's files do, so that a rewritten table starts a stream of its own."""
+    files = spark.read.parquet(table_path(folder, "order_feed")).select(
+        "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def _stream_latest_lines(spark: SparkSession, folder: str) -> DataFrame:
-    base = _job_folder(spark, "order_feed_stream_lines", folder)
+    base = _job_folder(spark, "order_feed_stream_lines", folder) + "/" + _feed_version(spark, folder)
     query = feed_stream.start_latest_lines(feed_stream.read_feed_stream(spark, _feed_source(folder)),
                                            f"{base}/state_log", f"{base}/checkpoint")
     query.awaitTermination()
@@ -476,7 +485,7 @@ def order_feed_stream_favorites(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_feed_daily_units(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the first arrival of every distinct typed line and emit changes to ``state_log``."""
-    base = _job_folder(spark, "order_feed_stream_arrivals", folder)
+    base = _job_folder(spark, "order_feed_stream_arrivals", folder) + "/" + _feed_version(spark, folder)
     query = feed_stream.start_first_arrivals(feed_stream.read_feed_stream(spark, _feed_source(folder)),
                                              f"{base}/state_log", f"{base}/checkpoint")
     query.awaitTermination()

@@ -94,3 +94,13 @@ def test_sample_is_a_stratified_sub_multiset(spark, sf001):
     got = Counter(r[5] for r in rows_a.elements())
     for s, n in strata.items():
         assert abs(got[s] - n * f) <= 5 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_sample_does_not_depend_on_the_split(spark, sf001):
+    size = "spark.sql.files.maxPartitionBytes"
+    before, samples = spark.conf.get(size), []
+    for limit in ("128m", "64k"):
+        spark.conf.set(size, limit)
+        samples.append(Counter(map(tuple, runs.sample_orders_by_status(spark, sf001).collect())))
+    spark.conf.set(size, before)
+    assert samples[0] == samples[1]

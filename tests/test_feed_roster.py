@@ -38,3 +38,14 @@ def test_matches_sql(spark, sf001, name, sql):
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, name, sql):
     assert_same(getattr(runs, name)(spark, odd), odd, sql)
+
+
+def test_cells_with_a_line_end_are_not_numbers_or_dates(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions import cells
+
+    rows = [("1\r",), ("3\n",), ("2020-01-01\n",), ("0000-01-01",), ("1.5\r",)]  # made-up damaged cells
+    df = spark.createDataFrame(rows, "c string")
+    got = df.select(*[f(F.col("c")).alias(str(k)) for k, f in enumerate((cells.date_value, lambda c: cells.decimal_value(c, 10)))]).collect()
+    assert all(value is None for row in got for value in row)

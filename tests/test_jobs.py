@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline import runs
 from ledgerline.jobs import feed_load, report, workforce_load
 from ledgerline.plans import feed
+from ledgerline.session import input_tag
 from ledgerline.sources.tables import read_table, table_path
 from tests.oracle import assert_same
 
@@ -96,7 +97,7 @@ def test_staff_merge_rerun_changes_nothing(spark, sf0001):
 
 def test_reload_tables_hold_keys_and_reference(spark, sf001):
     runs.workforce_reload(spark, sf001).collect()
-    db = [r[0] for r in spark.sql("SHOW DATABASES").collect() if r[0].startswith("workforce_")][0]
+    db = f"workforce_{input_tag(sf001)}"
     emps = spark.table(f"{db}.employees")
     deps = spark.table(f"{db}.department")
     assert emps.groupBy("emp_id").count().filter("count > 1").count() == 0
