@@ -2,7 +2,8 @@
 
 ``pages.write.format("warc").mode("append").save(folder)`` writes one archive
 per task and ``spark.read.format("warc").load(folder)`` reads them back, after
-``register(spark)``.  Both take the columns of ``SCHEMA`` by name.
+``register(spark)``.  Both take the columns of ``SCHEMA`` by name.  Records are
+compressed one by one, as is usual for archives; plain archives can be read, too.
 
 Reading plans partitions of whole files, small ones together.  A record's
 headers are read first; if they don't meet the pushed-down conditions on type,
@@ -88,14 +89,14 @@ class ArchiveWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, root = fs.FileSystem.from_uri(self.folder)
-        name, out = f"{uuid.uuid4().hex}.warc", None
+        name, out = f"{uuid.uuid4().hex}.warc.gz", None
         date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         for batch in iterator:
             if batch.num_rows and out is None:
                 store.create_dir(f"{root}/{UNFINISHED}", recursive=True)
                 out = store.open_output_stream(f"{root}/{UNFINISHED}/{name}", buffer_size=1 << 20)
             for k in range(batch.num_rows):
-                out.write(record({column: batch[column][k].as_py() for column in _ARROW.names}, date))
+                out.write(gzip.compress(record({column: batch[column][k].as_py() for column in _ARROW.names}, date), 1))
         if out is None:
             return Written(None)
         out.close()
@@ -155,7 +156,7 @@ class ArchiveReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with io.BufferedReader(store.open_input_file(path), 1 << 20) as raw:
-                for row in self._records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw):
+                for row in self._records(io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 16) if path.endswith(".gz") else raw):
                     rows.append(row)
                     size += len(row["payload"] or b"")
                     if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
