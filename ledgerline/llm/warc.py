@@ -94,7 +94,7 @@ class ArchiveWriter(DataSourceArrowWriter):
         for batch in iterator:
             if batch.num_rows and out is None:
                 store.create_dir(f"{root}/{UNFINISHED}", recursive=True)
-                out = store.open_output_stream(f"{root}/{UNFINISHED}/{name}", buffer_size=1 << 20)
+                out = store.open_output_stream(f"{root}/{UNFINISHED}/{name}", compression=None, buffer_size=1 << 20)
             for k in range(batch.num_rows):
                 out.write(gzip.compress(record({column: batch[column][k].as_py() for column in _ARROW.names}, date), 1))
         if out is None:
@@ -156,7 +156,7 @@ class ArchiveReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with io.BufferedReader(store.open_input_file(path), 1 << 20) as raw:
-                for row in self._records(io.BufferedReader(gzip.GzipFile(fileobj=raw), 1 << 16) if path.endswith(".gz") else raw):
+                for row in self._records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw):
                     rows.append(row)
                     size += len(row["payload"] or b"")
                     if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
@@ -186,7 +186,8 @@ class ArchiveReader(DataSourceReader):
                 if self.payload and row["record_type"] != "revisit":
                     row["payload"], left = stream.read(left), 0
                 yield row
-            stream.seek(left, io.SEEK_CUR)
+            if left:
+                stream.seek(stream.tell() + left)
 
 
 def _headers(stream) -> tuple[dict[str, str], int]:
