@@ -2,14 +2,15 @@
 
 Each employee has at most one manager, so following managers from any
 employee either ends (a NULL manager id, or an id that is not an employee)
-or runs into a loop.  Everything here is computed with *pointer jumping*:
-each round joins a table with itself so the distance covered doubles, and
-the number of rounds grows with the logarithm of the longest chain rather
-than with its length.  Every round is a plain distributed join whose result
-is persisted and then checkpointed (``DataFrame.checkpoint``, in the
-session's shared checkpoint directory), so the query plan stays small (a
-self-join per round would otherwise double it every round) and a lost
-executor recomputes one round, not the whole history.
+or runs into a loop.  Only employees whom somebody names as manager can stand
+in the middle of a chain, so the walks cover those alone; everybody else
+takes over the manager's result in one join at the end.
+
+The walks use *pointer jumping*: each round doubles the distance covered, so
+the number of rounds grows with the logarithm of the longest chain.  A row
+that has reached its end leaves the joins.  Every round's result is written
+to the session's shared checkpoint folder, so plans stay small and a lost
+executor costs one round.
 
 Terms used below, for employee ``e`` and ``f(e)`` its manager when the
 manager is an employee:
@@ -24,201 +25,197 @@ manager is an employee:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-CHECKPOINT_EVERY = 2
-_rounds = [0]
+from ledgerline.session import work_folder
 
 
-def _cut(df: DataFrame, pending=None):
-    """Materialise one round; every few rounds also cut its lineage.
+def _written(df: DataFrame) -> DataFrame:
+    """Write one round's result to the shared checkpoint folder and read it again.
 
-    The result is persisted and counted in one job (with ``pending``, the
-    count of rows matching that condition is returned as well).  Every
-    ``CHECKPOINT_EVERY``-th round is written as a reliable checkpoint, read
-    from the persisted copy rather than recomputed.
+    Rows are dealt anew by employee: a join with a small side keeps all
+    partitions of the other, which would double them in every round.  Files
+    also tell the optimizer their true size; the estimate that a checkpoint
+    carries on is squared by every self-join.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _rounds[0] += 1
-    n = kept.filter(pending).count() if pending is not None else kept.count()
-    if _rounds[0] % CHECKPOINT_EVERY == 0:
-        cut = kept.checkpoint(eager=True)
-        kept.unpersist()
-        kept = cut
-    return kept if pending is None else (kept, n)
-
-
-@dataclass
-class Hierarchy:
-    """Per-employee walk facts, each a checkpointed DataFrame."""
-
-    links: DataFrame    # emp_id, up (manager if an employee, else NULL), ends ('top'/'unknown'/NULL)
-    depth: DataFrame    # emp_id, depth, top_id, ends
-    cycles: DataFrame   # emp_id, cycle_length, cycle_id (cycle members only)
+    place = work_folder(df.sparkSession, f"hierarchy-{uuid.uuid4().hex}")
+    df.repartition("emp_id").write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
 
 
 def manager_links(staff: DataFrame) -> DataFrame:
-    """emp_id, up = manager when the manager is an employee, and how a walk ends there."""
+    """One row per employee: ``emp_id, up, ends, direct``.
+
+    ``up`` is the manager when that is an employee; ``ends`` says why there is
+    none.  ``direct`` counts the others who report to the employee and is NULL
+    for those whom nobody names as manager.
+    """
     e = staff.select("emp_id", "manager_id")
-    ids = staff.select(F.col("emp_id").alias("_mid"))
-    j = e.join(ids, e["manager_id"] == ids["_mid"], "left")
+    ids = e.select(F.col("emp_id").alias("_mid"))
+    named = e.where("manager_id IS NOT NULL").groupBy(F.col("manager_id").alias("_boss")).agg(
+        F.count_if(F.col("emp_id") != F.col("manager_id")).alias("direct"))
     ends = (F.when(F.col("manager_id").isNull(), F.lit("top"))
             .when(F.col("_mid").isNull(), F.lit("unknown")))
-    return j.select("emp_id", F.col("_mid").alias("up"), ends.alias("ends"))
+    known = e.join(ids, e["manager_id"] == ids["_mid"], "left")
+    return known.join(named, known["emp_id"] == named["_boss"], "left").select(
+        "emp_id", F.col("_mid").alias("up"), ends.alias("ends"), "direct").transform(_written)
 
 
-def _step(df: DataFrame, i: int) -> DataFrame:
-    """For fixed-count loops: checkpoint every other round, keep the next lazy.
+def _bosses(links: DataFrame) -> DataFrame:
+    return links.where("direct IS NOT NULL")
 
-    No count is needed to decide when to stop, so a lazy round costs no job;
-    the plan grows by at most one self-join before the next checkpoint.
-    """
-    return df.checkpoint(eager=True) if i % 2 == 1 else df
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
-def _rank_to_stop(start: DataFrame, until_stable: bool) -> DataFrame:
-    """Pointer jumping towards stop nodes.
+def _walk(start: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Follow ``start`` (emp_id, to, dist, done) until every row is done or known never to be.
 
-    ``start`` has emp_id, to, dist, done: done rows already point at their
-    stop node.  Each round moves every unfinished row to where its target
-    points, adding the target's distance.  With ``until_stable`` the loop
-    also ends when a round finishes nothing (the remaining rows never stop:
-    they lead into a loop); otherwise it runs until all rows are done.
+    Done rows point at their stop.  Each round moves every other row to where
+    its target points.  A round that finishes nothing leaves only rows that
+    lead into a loop; these are returned second, each pointing at the same
+    number of steps up.
     """
-    state, pending = _cut(start, ~F.col("done"))
-    while pending:
-        t = state.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"),
-                         F.col("dist").alias("_dist"), F.col("done").alias("_done"))
-        moved = state.join(t, state["to"] == t["_t"], "left").select(
-            "emp_id",
-            F.when(F.col("done"), F.col("to")).otherwise(F.col("_to")).alias("to"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("_dist")).alias("dist"),
-            (F.col("done") | F.col("_done")).alias("done"))
-        state, now = _cut(moved, ~F.col("done"))
-        if until_stable and now == pending:
+    start = start.transform(_written)
+    finished, waiting = [start.where("done")], start.where("NOT done")
+    left = waiting.count()
+    while left:
+        target = _union([*finished, waiting]).select(
+            F.col("emp_id").alias("_t"), F.col("to").alias("_to"), F.col("dist").alias("_dist"), F.col("done").alias("_done"))
+        moved = waiting.join(target, waiting["to"] == target["_t"]).select(
+            "emp_id", F.col("_to").alias("to"), (F.col("dist") + F.col("_dist")).alias("dist"), F.col("_done").alias("done")).transform(_written)
+        finished.append(moved.where("done"))
+        waiting, before = moved.where("NOT done"), left
+        left = waiting.count()
+        if left == before:
             break
-        pending = now
-    return state
+    return _union(finished), waiting
 
 
-def _jump_pow2(pairs: DataFrame, rounds: int) -> DataFrame:
-    """emp_id -> f^(2^rounds)(emp_id) for employees whose walk never ends."""
-    state = pairs
-    for i in range(rounds):
-        t = state.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
-        state = _step(state.join(t, state["to"] == t["_t"]).select("emp_id", F.col("_to").alias("to")), i)
-    return state
+def _to_the_end(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Walk all managers of somebody to the end of their chains."""
+    return _walk(_bosses(links).select(
+        "emp_id", F.coalesce("up", "emp_id").alias("to"),
+        F.col("up").isNotNull().cast("long").alias("dist"), F.col("up").isNull().alias("done")))
 
 
-def _cycle_members(links: DataFrame, looping: DataFrame) -> DataFrame:
+def _loop_members(links: DataFrame, endless: DataFrame) -> DataFrame:
     """emp_id, cycle_length, cycle_id for employees on a loop.
 
-    ``looping`` holds every employee whose walk never ends.  Jumping at
-    least ``|looping|`` steps from any of them lands on a loop, and every
-    loop member is hit, so the loop members are exactly the landing points.
+    ``endless`` holds all managers whose walk never ends and where each is
+    after the same number of steps.  The places reached shrink with every
+    doubling of the steps; once they stay as many, walking only permutes them,
+    so they are the loop members.
     """
-    n = looping.count()
-    if n == 0:
-        return looping.sparkSession.createDataFrame([], "emp_id bigint, cycle_length int, cycle_id bigint")
-    rounds = max(1, (max(n, 1) - 1).bit_length())
-    first = looping.select("emp_id").join(links.select("emp_id", F.col("up").alias("to")), "emp_id")
-    landed = _jump_pow2(first, rounds)
-    members = _cut(landed.select(F.col("to").alias("emp_id")).distinct())
-    m = members.count()
-    # Smallest id on each loop: min over 2^k consecutive members, doubling k.
-    step = members.join(links.select("emp_id", F.col("up").alias("to")), "emp_id") \
-        .select("emp_id", "to", F.least("emp_id", "to").alias("low"))
-    state = step
-    for i in range(max(1, (max(m, 1) - 1).bit_length())):
+    hops, before = endless.select("emp_id", "to"), endless.count()
+    while True:
+        members = hops.select(F.col("to").alias("emp_id")).distinct().transform(_written)
+        now = members.count()
+        if now == before:
+            break
+        before, further = now, hops.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
+        hops = hops.join(further, hops["to"] == further["_t"]).select("emp_id", F.col("_to").alias("to")).transform(_written)
+    # The least id among ever more neighbours on the loop, until none gets smaller.
+    state = members.join(links.select("emp_id", F.col("up").alias("to")), "emp_id").select(
+        "emp_id", "to", F.least("emp_id", "to").alias("low"), F.lit(True).alias("fell")).transform(_written)
+    while not state.where("fell").isEmpty():
         t = state.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"), F.col("low").alias("_low"))
-        state = _step(state.join(t, state["to"] == t["_t"]).select(
-            "emp_id", F.col("_to").alias("to"), F.least("low", "_low").alias("low")), i)
-    sizes = state.groupBy(F.col("low").alias("_cid")).agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
-    return _cut(state.join(sizes, state["low"] == sizes["_cid"])
-                .select("emp_id", "cycle_length", F.col("low").alias("cycle_id")))
-
-
-def analyse(staff: DataFrame) -> Hierarchy:
-    """Depth, top and end reason of every employee's chain, and the loop members."""
-    links = _cut(manager_links(staff))
-    start = links.select("emp_id",
-                         F.coalesce("up", "emp_id").alias("to"),
-                         F.when(F.col("up").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-                         F.col("up").isNull().alias("done"))
-    walked = _rank_to_stop(start, until_stable=True)
-    finished = walked.filter(F.col("done"))
-    looping = walked.filter(~F.col("done")).select("emp_id")
-
-    cycles = _cycle_members(links, looping)
-    on_loop = cycles.select(F.col("emp_id").alias("_c"))
-    # Walk the looping employees again, now stopping at the first loop member.
-    tail_start = (looping.join(links, "emp_id")
-                  .join(on_loop, F.col("emp_id") == on_loop["_c"], "left")
-                  .select("emp_id",
-                          F.when(F.col("_c").isNotNull(), F.col("emp_id")).otherwise(F.col("up")).alias("to"),
-                          F.when(F.col("_c").isNotNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-                          F.col("_c").isNotNull().alias("done")))
-    stops = cycles.select(F.col("emp_id").alias("_s"))
-    tail_start = tail_start.join(stops, tail_start["to"] == stops["_s"], "left") \
-        .select("emp_id", "to", "dist", (F.col("done") | F.col("_s").isNotNull()).alias("done"))
-    tails = _rank_to_stop(tail_start, until_stable=False)
-
-    ends = links.select(F.col("emp_id").alias("_r"), F.col("ends").alias("_ends"))
-    terminal = finished.join(ends, finished["to"] == ends["_r"]).select(
-        "emp_id", F.col("dist").cast("int").alias("depth"), F.col("to").alias("top_id"), F.col("_ends").alias("ends"))
-    # Entering a loop at member a after t steps, the chain goes round the loop
-    # once more and stops before a: t + L - 1 managers, the last being the
+        state = state.join(t, state["to"] == t["_t"]).select(
+            "emp_id", F.col("_to").alias("to"), F.least("low", "_low").alias("low"), (F.col("_low") < F.col("low")).alias("fell")).transform(_written)
+    sizes = state.groupBy(F.col("low").alias("cycle_id")).agg(F.count("*").cast("int").alias("cycle_length"))
+    return state.select("emp_id", F.col("low").alias("cycle_id")).join(sizes, "cycle_id") \
+        .select("emp_id", "cycle_length", "cycle_id").transform(_written)
+
+
+def cycles(links: DataFrame) -> DataFrame:
+    """emp_id, cycle_length and cycle_id (the smallest member) of every employee on a loop."""
+    return _loop_members(links, _to_the_end(links)[1])
+
+
+def _boss_depths(links: DataFrame) -> DataFrame:
+    """emp_id, depth, top_id, ends for everybody whom somebody names as manager."""
+    finished, endless = _to_the_end(links)
+    ends = _bosses(links).select(F.col("emp_id").alias("to"), "ends")
+    terminal = finished.join(ends, "to").select("emp_id", F.col("dist").alias("depth"), F.col("to").alias("top_id"), "ends")
+    loops = _loop_members(links, endless)
+    # Those who lead into a loop walk again, up to the first member they meet.
+    on_loop = loops.select("emp_id", F.lit(True).alias("_on"))
+    start = endless.select("emp_id").join(links.select("emp_id", "up"), "emp_id").join(on_loop, "emp_id", "left").select(
+        "emp_id", F.when(F.col("_on"), F.col("emp_id")).otherwise(F.col("up")).alias("to"),
+        F.col("_on").isNull().cast("long").alias("dist"), F.col("_on").isNotNull().alias("done"))
+    tails, _ = _walk(start)
+    # Entering a loop of L at member a after t steps, the chain goes round the
+    # loop once and stops before a: t + L - 1 managers, the last being the
     # member whose manager is a.
-    pred = cycles.join(links.select("emp_id", "up"), "emp_id") \
-        .select(F.col("up").alias("_a"), F.col("emp_id").alias("_pred"), F.col("cycle_length").alias("_len"))
-    looped = tails.join(pred, tails["to"] == pred["_a"]).select(
-        "emp_id", (F.col("dist") + F.col("_len") - 1).cast("int").alias("depth"),
-        F.col("_pred").alias("top_id"), F.lit("cycle").alias("ends"))
-    depth = _cut(terminal.unionByName(looped))
-    return Hierarchy(links=links, depth=depth, cycles=cycles)
+    last = loops.join(links.select("emp_id", "up"), "emp_id").select(
+        F.col("up").alias("to"), F.col("emp_id").alias("top_id"), "cycle_length")
+    looped = tails.join(last, "to").select(
+        "emp_id", (F.col("dist") + F.col("cycle_length") - 1).alias("depth"), "top_id", F.lit("cycle").alias("ends"))
+    return terminal.unionByName(looped).transform(_written)
+
+
+def depths(links: DataFrame) -> DataFrame:
+    """emp_id, depth (managers above), top_id (the last one) and ends of every employee."""
+    bosses = _boss_depths(links)
+    above = bosses.select(F.col("emp_id").alias("_m"), F.col("depth").alias("_depth"), "top_id", F.col("ends").alias("_ends"))
+    others = links.where("direct IS NULL")
+    others = others.join(above, others["up"] == above["_m"], "left").select(
+        "emp_id", F.coalesce(F.col("_depth") + 1, F.lit(0)).alias("depth"),
+        F.coalesce("top_id", "emp_id").alias("top_id"), F.coalesce("_ends", "ends").alias("ends"))
+    return bosses.unionByName(others).withColumn("depth", F.col("depth").cast("int"))
 
 
-def chain(h: Hierarchy) -> DataFrame:
+def chains(links: DataFrame) -> DataFrame:
     """(emp_id, ancestor_id, depth) for every manager in every employee's chain.
 
-    Round k extends each chain by the first 2^k links of the chain of the
-    employee 2^k steps up, which is already known, so the rounds grow with
-    the log of the longest chain.
+    Round k adds, for each manager, the part of the chain between 2^k and
+    2^(k+1) steps up: that is the known part of the manager 2^k steps up.
+    Only these new pairs are written.
     """
-    lam = h.depth.select("emp_id", F.col("depth").alias("lam"))
-    base = h.links.filter(F.col("up").isNotNull()).join(lam, "emp_id").filter(F.col("lam") >= 1)
-    paths = _cut(base.select("emp_id", F.col("up").alias("ancestor_id"), F.lit(1).alias("depth")))
-    jump = _cut(h.links.filter(F.col("up").isNotNull()).select("emp_id", F.col("up").alias("to")))
-    longest = lam.agg(F.max("lam")).first()[0] or 0
-    span = 1
-    while span < longest:
-        need = jump.join(lam.filter(F.col("lam") > span), "emp_id")
-        far = paths.select(F.col("emp_id").alias("_x"), F.col("ancestor_id").alias("_anc"),
-                           F.col("depth").alias("_d"))
-        more = need.join(far, need["to"] == far["_x"]).filter(F.col("_d") + span <= F.col("lam")) \
-            .select("emp_id", F.col("_anc").alias("ancestor_id"), (F.col("_d") + span).alias("depth"))
-        paths = _cut(paths.unionByName(more))
-        t = jump.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
-        jump = _cut(jump.join(t, jump["to"] == t["_t"]).select("emp_id", F.col("_to").alias("to")))
+    heights = _boss_depths(links).select("emp_id", F.col("depth").alias("height"))
+    jump = _bosses(links).where("up IS NOT NULL").join(heights, "emp_id") \
+        .select("emp_id", F.col("up").alias("to"), "height").transform(_written)
+    parts, span = [jump.where("height > 0").select("emp_id", F.col("to").alias("ancestor_id"), F.lit(1).alias("depth"))], 1
+    while not (longer := jump.where(F.col("height") > span)).isEmpty():
+        far = _union(parts).select(F.col("emp_id").alias("_x"), "ancestor_id", F.col("depth").alias("_d"))
+        parts.append(longer.join(far, (longer["to"] == far["_x"]) & (far["_d"] + span <= longer["height"])).select(
+            "emp_id", "ancestor_id", (F.col("_d") + span).alias("depth")).transform(_written))
+        further = jump.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
+        jump = jump.join(further, jump["to"] == further["_t"]).select("emp_id", F.col("_to").alias("to"), "height").transform(_written)
         span *= 2
-    return paths.select("emp_id", "ancestor_id", F.col("depth").cast("int").alias("depth"))
+    known = _union(parts)
+    others = links.where("direct IS NULL AND up IS NOT NULL").select("emp_id", "up")
+    far = known.select(F.col("emp_id").alias("up"), "ancestor_id", (F.col("depth") + 1).alias("depth"))
+    return _union([known, others.select("emp_id", F.col("up").alias("ancestor_id"), F.lit(1).alias("depth")),
+                   others.join(far, "up").select("emp_id", "ancestor_id", "depth")])
 
 
-def subtree_sizes(staff: DataFrame, chains: DataFrame) -> DataFrame:
-    """emp_id, direct and indirect report counts (0 when nobody reports to them).
+def subtree_sizes(links: DataFrame) -> DataFrame:
+    """emp_id, direct and all reports (0 when nobody reports to them).
 
-    A chain never repeats an employee, so each (employee, ancestor) pair is
-    unique and a plain count is the distinct count.
+    Sizes double their reach in each round: a manager's gain is the sum of
+    what those 2^k steps below have gathered.  Loops are cut open first; all
+    members of a loop have everybody in and below it as reports.
     """
-    counts = chains.groupBy(F.col("ancestor_id").alias("_m")).agg(
-        F.count(F.when(F.col("depth") == 1, F.lit(1))).alias("direct"),
-        F.count(F.lit(1)).alias("reports"))
-    ids = staff.select("emp_id")
-    return (ids.join(counts, ids["emp_id"] == counts["_m"], "left")
-            .select("emp_id", F.coalesce("direct", F.lit(0)).alias("direct"),
-                    F.coalesce("reports", F.lit(0)).alias("reports")))
+    loops = cycles(links).select("emp_id", "cycle_id")
+    others = links.where("direct IS NULL AND up IS NOT NULL").groupBy(F.col("up").alias("emp_id")).agg(F.count("*").alias("_others"))
+    state = _bosses(links).join(others, "emp_id", "left").join(loops, "emp_id", "left").select(
+        "emp_id", F.when(F.col("cycle_id").isNull(), F.col("up")).alias("to"),
+        (F.coalesce("_others", F.lit(0)) + 1).alias("size")).transform(_written)
+    parts, moving = [state.select("emp_id", "size")], state.where("to IS NOT NULL")
+    while not moving.isEmpty():
+        gained = moving.groupBy(F.col("to").alias("emp_id")).agg(F.sum("size").alias("size")).transform(_written)
+        parts.append(gained)
+        further = moving.select(F.col("emp_id").alias("_t"), F.col("to").alias("_to"))
+        moving = moving.join(further, moving["to"] == further["_t"]).join(gained.withColumnRenamed("size", "_gain"), "emp_id", "left") \
+            .select("emp_id", F.col("_to").alias("to"), (F.col("size") + F.coalesce("_gain", F.lit(0))).alias("size")).transform(_written)
+    sizes = _union(parts).groupBy("emp_id").agg(F.sum("size").alias("size")).join(loops, "emp_id", "left").transform(_written)
+    whole = sizes.where("cycle_id IS NOT NULL").groupBy("cycle_id").agg(F.sum("size").alias("_whole"))
+    sizes = sizes.join(whole, "cycle_id", "left").select("emp_id", F.coalesce("_whole", "size").alias("size"))
+    return links.join(sizes, "emp_id", "left").select(
+        "emp_id", F.coalesce("direct", F.lit(0)).alias("direct"), F.coalesce(F.col("size") - 1, F.lit(0)).alias("reports"))

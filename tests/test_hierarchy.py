@@ -69,14 +69,18 @@ def test_cycles(spark, case):
     assert got == want
 
 
-def test_subtree(spark, case):
-    folder, (chains, _, _) = case
+def _report_counts(chains):
     direct, reports = Counter(), Counter()
     for e, path in chains.items():
         for i, a in enumerate(path):
             reports[a] += 1
             direct[a] += i == 0
-    want = Counter((e, direct[e], reports[e]) for e in chains)
+    return Counter((e, direct[e], reports[e]) for e in chains)
+
+
+def test_subtree(spark, case):
+    folder, (chains, _, _) = case
+    want = _report_counts(chains)
     got = Counter(tuple(r) for r in runs.org_subtree_size(spark, folder).collect())
     assert got == want
 
@@ -96,6 +100,17 @@ def test_long_chain_and_loops(spark):
     assert got == Counter((e, a, i + 1) for e, p in chains.items() for i, a in enumerate(p))
     got = Counter(tuple(r) for r in workforce.management_cycles(staff).collect())
     assert got == Counter((e, n, c) for e, (n, c) in cycles.items())
+    assert Counter(tuple(r) for r in workforce.org_subtree_size(staff).collect()) == _report_counts(chains)
+
+
+def test_nothing_stays_cached(spark):
+    # Made-up staff: one top with two reports.
+    staff = spark.createDataFrame([(1, None), (2, 1), (3, 1)], "emp_id bigint, manager_id bigint")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    assert workforce.management_chain(staff).count() == 2
+    assert workforce.management_depth(staff.limit(0)).count() == 0
+    assert workforce.org_subtree_size(staff.limit(0)).count() == 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
 @pytest.mark.parametrize("name", ["management_chain", "management_depth", "management_cycles", "org_subtree_size"])
