@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_RANGE_BUCKETS = 4096
-# Up to this many distinct values are ranked in one range (one sorted task).
-SINGLE_RANGE_MAX = 200_000
+# Distinct values that one task sorts when ranks cover a whole table.
+VALUES_PER_RANGE = 200_000
 
 
 def _names(cols) -> list[str]:
@@ -102,29 +101,22 @@ def _numeric_key(c: Column, dtype: T.DataType) -> Column:
 
 
 def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first: bool = False,
-                rank_col: str = "rank", buckets: int | None = None,
-                single_range_max: int = SINGLE_RANGE_MAX) -> DataFrame:
+                rank_col: str = "rank", values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
     """Company-wide ``RANK()`` without moving all rows into one partition.
 
     1. Count rows per distinct value (partial aggregation absorbs hot values).
     2. Cut the distinct values into ranges at approximate quantiles, so each
-       range holds about the same number of distinct values.
+       range holds about ``values_per_range`` distinct values.
     3. Within each range, a window gives the count of rows strictly ahead;
        a prefix sum over the (few) range totals gives each range's offset.
     4. Join the rank back to the rows on the value, NULL matching NULL.
 
     Building the plan runs eager jobs: a checkpoint of the input, a count of
-    its distinct values and, above ``SINGLE_RANGE_MAX`` distinct values, the
-    quantile sketch.  Only the range totals, whose size is bounded by the
+    its distinct values and the quantile sketch.  Only the range totals, whose size is bounded by the
     number of ranges, are broadcast.
     """
     from pyspark.ml.feature import Bucketizer
 
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, min(int(buckets), MAX_RANGE_BUCKETS))
-
     dtype = df.schema[value].dataType
     # The input is read for the counts, the sketch and the join back:
     # checkpoint it once so an expensive input is computed only once.
@@ -134,11 +126,9 @@ def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first:
     nonnull = counts.filter(F.col(value).isNotNull()) \
         .withColumn("_key", _numeric_key(F.col(value), dtype) * F.lit(sign))
 
-    # Few distinct values fit one range: skip the sketch job.
-    few = nonnull.count() <= single_range_max
-    probs = [i / buckets for i in range(1, buckets)] if not few else []
-    cuts = nonnull.approxQuantile("_key", probs, 1.0 / (4 * buckets)) if probs else []
-    cuts = sorted(set(float(x) for x in cuts))
+    ranges = nonnull.count() // values_per_range + 2
+    cuts = nonnull.approxQuantile("_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
+    cuts = sorted(set(cuts))
     splits = [float("-inf")] + cuts + [float("inf")]
     if len(splits) < 3:
         splits = [float("-inf"), 0.0, float("inf")]

@@ -45,11 +45,9 @@ def test_rank_within_matches_brute_force(spark, rows, desc, nulls_first, parts):
 
 
 @SETTINGS
-@given(rows=ROWS, desc=st.booleans(), nulls_first=st.booleans(), buckets=st.sampled_from([1, 2, 5]))
-def test_rank_global_matches_brute_force(spark, rows, desc, nulls_first, buckets):
-    # single_range_max=0 forces the quantile ranges even on tiny inputs.
-    got = rank_global(_frame(spark, rows, 2), "v", descending=desc, nulls_first=nulls_first, buckets=buckets,
-                      single_range_max=0)
+@given(rows=ROWS, desc=st.booleans(), nulls_first=st.booleans(), size=st.sampled_from([1, 2, 200_000]))
+def test_rank_global_matches_brute_force(spark, rows, desc, nulls_first, size):
+    got = rank_global(_frame(spark, rows, 2), "v", descending=desc, nulls_first=nulls_first, values_per_range=size)
     assert Counter((r.i, r["rank"]) for r in got.collect()) == _brute_rank(rows, desc, nulls_first, False)
 
 
