@@ -1,12 +1,9 @@
 """Range (band) joins: match a value to every band whose bounds contain it.
 
-A band table is normally tiny (a handful of salary grades), so the cheap
-plan is to broadcast it and test each row against every band.  That is only
-safe when the band table's size is known, so :func:`join_bands` counts it
-first and broadcasts only under ``max_broadcast_rows``.  Above that it turns
-the range test into an equi-join: both sides get a bucket number
-``floor(value / width)``, each band is repeated once per bucket it spans,
-and the exact range test runs after the equi-join.
+The range test becomes an equi-join: both sides get a bucket number
+``floor(value / width)``, each band is repeated once per bucket it spans, and
+the exact range test runs within the buckets.  Spark broadcasts the bands when
+they are small and shuffles by bucket when they are not.
 """
 
 from __future__ import annotations
@@ -14,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 100_000
-
 
 def _bucket_width(bands: DataFrame, lo: str, hi: str, target: int) -> float:
     """A bucket width so that an average band spans about ``target`` buckets."""
@@ -25,7 +20,7 @@ def _bucket_width(bands: DataFrame, lo: str, hi: str, target: int) -> float:
 
 
 def join_bands(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
-               how: str = "inner", max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               how: str = "inner") -> DataFrame:
     """Join rows to the bands with ``lo <= value <= hi``, comparing exact values.
 
     A NULL value or a NULL bound matches nothing.  A value inside two
@@ -33,10 +28,7 @@ def join_bands(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
     ``left_anti``.  Band columns must not clash with ``df``'s columns.
     """
     bands = bands.filter(F.col(lo).isNotNull() & F.col(hi).isNotNull())
-    n = bands.count()
     cond: Column = (F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi))
-    if n <= max_broadcast_rows:
-        return df.join(F.broadcast(bands), cond, how)
     width = _bucket_width(bands, lo, hi, target=4)
     b = bands.withColumn(
         "_bucket", F.explode(F.sequence(F.floor(F.col(lo) / width).cast("bigint"),
@@ -46,8 +38,7 @@ def join_bands(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
     return joined.drop("_vbucket", "_bucket")
 
 
-def overlapping_pairs(bands: DataFrame, key: str, lo: str, hi: str,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def overlapping_pairs(bands: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
     """Pairs of bands ``a < b`` (by ``key``) whose inclusive ranges share a value.
 
     Returns ``<key>_a, <key>_b, overlap_from, overlap_to``.  Bands with a
@@ -58,22 +49,18 @@ def overlapping_pairs(bands: DataFrame, key: str, lo: str, hi: str,
     b = clean.select(*[F.col(c).alias(f"{c}_b") for c in (key, lo, hi)])
     overlap = ((F.col(f"{key}_a") < F.col(f"{key}_b"))
                & (F.col(f"{lo}_a") <= F.col(f"{hi}_b")) & (F.col(f"{lo}_b") <= F.col(f"{hi}_a")))
-    n = clean.count()
-    if n <= max_broadcast_rows:
-        pairs = a.join(F.broadcast(b), overlap, "inner")
-    else:
-        width = _bucket_width(clean, lo, hi, target=4)
+    width = _bucket_width(clean, lo, hi, target=4)
 
-        def spread(side: DataFrame, s: str) -> DataFrame:
-            return side.withColumn("_bucket", F.explode(F.sequence(
-                F.floor(F.col(f"{lo}_{s}") / width).cast("bigint"),
-                F.floor(F.col(f"{hi}_{s}") / width).cast("bigint"))))
+    def spread(side: DataFrame, s: str) -> DataFrame:
+        return side.withColumn("_bucket", F.explode(F.sequence(
+            F.floor(F.col(f"{lo}_{s}") / width).cast("bigint"),
+            F.floor(F.col(f"{hi}_{s}") / width).cast("bigint"))))
 
-        # A pair shares several buckets; keep it only in the first shared one.
-        first_shared = F.greatest(F.floor(F.col(f"{lo}_a") / width), F.floor(F.col(f"{lo}_b") / width)).cast("bigint")
-        sa, sb = spread(a, "a"), spread(b, "b")
-        pairs = sa.join(sb, (sa["_bucket"] == sb["_bucket"]) & overlap, "inner") \
-            .filter(sa["_bucket"] == first_shared).drop("_bucket")
+    # A pair shares several buckets; keep it only in the first shared one.
+    first_shared = F.greatest(F.floor(F.col(f"{lo}_a") / width), F.floor(F.col(f"{lo}_b") / width)).cast("bigint")
+    sa, sb = spread(a, "a"), spread(b, "b")
+    pairs = sa.join(sb, (sa["_bucket"] == sb["_bucket"]) & overlap, "inner") \
+        .filter(sa["_bucket"] == first_shared).drop("_bucket")
     return pairs.select(F.col(f"{key}_a"), F.col(f"{key}_b"),
                         F.greatest(f"{lo}_a", f"{lo}_b").alias("overlap_from"),
                         F.least(f"{hi}_a", f"{hi}_b").alias("overlap_to"))
