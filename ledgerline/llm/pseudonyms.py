@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"
-SECRET = r"\b(?:[Pp]assword|PASSWORD|[Pp]asswd|[Pp]wd|[Ss]ecret(?:_key)?|SECRET(?:_KEY)?|[Tt]oken|TOKEN|[Aa]pi[_-]?[Kk]ey|API_KEY|[Aa]ccess[_-]?[Kk]ey)[\"']?\s{0,3}[:=]\s{0,3}[\"']?[^\s\"',;]{8,200}"
+SECRET_NAME = r"\b(?:[Pp]assword|PASSWORD|[Pp]asswd|[Pp]wd|[Ss]ecret(?:_key)?|SECRET(?:_KEY)?|[Tt]oken|TOKEN|[Aa]pi[_-]?[Kk]ey|API_KEY|[Aa]ccess[_-]?[Kk]ey)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+SECRET = SECRET_NAME + r"[^\s\"',;]{8,}+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
@@ -136,11 +137,11 @@ def _date(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or null if the value isn't valid."""
     name = F.substring(keyed(key, "mail", F.lower(value)), 1, 16)
-    sign = r"^[\s\S]*[:=]\s{0,3}[\"']?"
-    secret = F.regexp_replace(value, sign, "")
+    secret = F.regexp_replace(value, f"^{SECRET_NAME}", "")
+    hidden = F.repeat(keyed(key, "secret", secret), F.ceil(F.length(secret) / 64).cast("int"))
     opening = F.substr(value, F.lit(1), F.length(value) - F.length(secret))
     return (F.when(value.rlike(f"^(?:{EMAIL})$"), F.concat(name, F.lit("@mail.invalid")))
-            .when(value.rlike(f"^(?:{SECRET})$"), F.concat(opening, F.substr(F.repeat(keyed(key, "secret", secret), 4), F.lit(1), F.length(secret))))
+            .when(value.rlike(f"^(?:{SECRET})$"), F.concat(opening, F.substr(hidden, F.lit(1), F.length(secret))))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))

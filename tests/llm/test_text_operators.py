@@ -135,6 +135,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[13] == (f"see {got[3][0]}, {got[3][0]}", 2)
 
 
+def test_secrets_are_replaced_to_their_end(spark):
+    # Made-up secrets: a long one, one with padding at its end and one with separators inside.
+    secrets = ["Zq7-" * 250, "QUJDREVGR0hJSktMTU5PUA==", "first:second=third"]
+    df = spark.createDataFrame([(f"use token={secret}, then go",) for secret in secrets], "text string")
+    for secret, row in zip(secrets, pseudonyms.pseudonymise(df, "key").collect()):
+        new = row["text"].removeprefix("use token=").removesuffix(", then go")
+        assert row["n_replaced"] == 1 and len(new) == len(secret) and set(new) <= set("0123456789abcdef")
+
+
 def test_quality_votes_split_held_out_texts(spark):
     good, bad = made_texts(6, 120), [f"{w.upper()}!! " * 30 for w in made_texts(7, 120, 25)]
     docs = spark.createDataFrame(list(enumerate(good + bad)) + [(None, "x"), (900, None), (901, "")], "doc_id bigint, text string")
