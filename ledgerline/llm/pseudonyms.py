@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}"
-SECRET_NAME = r"\b(?:[Pp]assword|PASSWORD|[Pp]asswd|[Pp]wd|[Ss]ecret(?:_key)?|SECRET(?:_KEY)?|[Tt]oken|TOKEN|[Aa]pi[_-]?[Kk]ey|API_KEY|[Aa]ccess[_-]?[Kk]ey)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
+SECRET_NAME = r"(?i:password|passwd|pwd|(?:api|access|secret)[_-]?key|secret|token)[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
 SECRET = SECRET_NAME + r"[^\s\"',;]{8,}+"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\d-])"

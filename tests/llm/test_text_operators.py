@@ -144,6 +144,13 @@ def test_secrets_are_replaced_to_their_end(spark):
         assert row["n_replaced"] == 1 and len(new) == len(secret) and set(new) <= set("0123456789abcdef")
 
 
+def test_secrets_are_found_under_compound_names(spark):
+    names = ["access_token", "client_secret", "DB_PASSWORD", "AWS_SECRET_ACCESS_KEY", "accessToken", "Api-Key", "secretKey"]
+    df = spark.createDataFrame([(f"{name}=made-up-for-this-test",) for name in names], "text string")
+    for name, row in zip(names, pseudonyms.pseudonymise(df, "key").collect()):
+        assert row["n_replaced"] == 1 and row["text"].startswith(f"{name}=") and "made-up" not in row["text"]
+
+
 def test_quality_votes_split_held_out_texts(spark):
     good, bad = made_texts(6, 120), [f"{w.upper()}!! " * 30 for w in made_texts(7, 120, 25)]
     docs = spark.createDataFrame(list(enumerate(good + bad)) + [(None, "x"), (900, None), (901, "")], "doc_id bigint, text string")
