@@ -40,7 +40,8 @@ CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d){7,12}(?!\d)"
 ANY = f"{EMAIL}|{SECRET}|(?=[\\d(+])(?:{ADDRESS}|{DATE}|{SOCIAL}|{CARD}|{PHONE})"
 
-FIRST_DAY, DAYS = "1800-01-01", (365, 400)
+#: The days from 1800 to 2199, and those of them after the 12th of a month, as products of two sizes.
+FIRST_DAY, DAYS, LATE_DAYS = "1800-01-01", (189, 773), (9, 9833)
 
 
 def keyed(key: str, *parts: Column | str) -> Column:
@@ -124,14 +125,38 @@ def _social(value: Column, key: str) -> Column:
     return F.when(valid, back[0])
 
 
+def _late_before(month: Column) -> Column:
+    """Days after the 12th of a month that lie before the given month, counted from the first one."""
+    first = F.lit(FIRST_DAY).cast("date")
+    return F.datediff(F.add_months(first, month), first) - 12 * month
+
+
+def _date_in(value: Column, key: str, form: str, late: bool = False) -> Column:
+    """Move a date written in ``form`` to another day; with ``late``, only among those after the 12th of a month."""
+    first, sizes = F.lit(FIRST_DAY).cast("date"), LATE_DAYS if late else DAYS
+    day = F.to_date(F.try_to_timestamp(value, F.lit(form)))
+    number, valid = F.datediff(day, first), F.year(day).between(1800, 2199)
+    if late:
+        number = _late_before((F.year(day) - 1800) * 12 + F.month(day) - 1) + F.dayofmonth(day) - 13
+        valid &= F.dayofmonth(day) > 12
+    left, right = permute(F.floor(number / sizes[1]), number % sizes[1], sizes, key, "late date" if late else "date")
+
+    def back(pair: Column) -> Column:
+        moved = (pair["l"] * sizes[1] + pair["r"]).cast("int")
+        if not late:
+            return F.date_add(first, moved)
+        near = F.floor(moved * 4800 / (sizes[0] * sizes[1])).cast("int")  # the month, or one beside it
+        month = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: _late_before(m) <= moved))
+        return F.date_add(F.add_months(first, month), moved - _late_before(month) + 12)
+
+    return F.when(valid, F.date_format(F.transform(F.array(F.struct(left.alias("l"), right.alias("r"))), back)[0], form))
+
+
 def _date(value: Column, key: str) -> Column:
-    result = F.lit(None).cast("string")
-    for shape, form in ((r"^\d{4}-", "yyyy-MM-dd"), (r"^\d\d\.", "dd.MM.yyyy"), (r"^\d\d/", "dd/MM/yyyy")):
-        number = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit(form))), F.lit(FIRST_DAY).cast("date"))
-        left, right = permute(F.floor(number / DAYS[1]), number % DAYS[1], DAYS, key, "date")
-        day = F.transform(F.array(F.struct(left.alias("l"), right.alias("r"))), lambda p: F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * DAYS[1] + p["r"]).cast("int")))[0]
-        result = F.when(value.rlike(shape), F.when(number.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(day, form))).otherwise(result)
-    return result
+    """With slashes the day comes first, or the month if that gives no date."""
+    return (F.when(value.rlike(r"^\d{4}-"), _date_in(value, key, "yyyy-MM-dd"))
+            .when(value.rlike(r"^\d\d\."), _date_in(value, key, "dd.MM.yyyy"))
+            .otherwise(F.coalesce(_date_in(value, key, "dd/MM/yyyy"), _date_in(value, key, "MM/dd/yyyy", late=True))))
 
 
 def pseudonym(value: Column, key: str) -> Column:

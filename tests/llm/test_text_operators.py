@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+from datetime import date, timedelta
 
 import pytest
 import tiktoken
@@ -151,6 +152,17 @@ def test_secrets_are_found_under_compound_names(spark):
         assert row["n_replaced"] == 1 and row["text"].startswith(f"{name}=") and "made-up" not in row["text"]
 
 
+def test_every_date_moves_to_a_date_of_its_own(spark):
+    days = [date(1800, 1, 1) + timedelta(k) for k in range(146097)]
+    month_first = [f"{day:%m/%d/%Y}" for day in days if day.day > 12]
+    texts = month_first + [f"{day:%d/%m/%Y}" for day in days]
+    df = spark.createDataFrame([(text,) for text in texts], "text string").repartition(8)
+    got = [(r["old"], r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(df.withColumn("old", F.col("text")), "key").collect()]
+    assert all(n == 1 for _, _, n in got)
+    assert {new for _, new, _ in got} == set(texts)
+    assert {new for old, new, _ in got if int(old[3:5]) > 12} == set(month_first)
+
+
 def test_quality_votes_split_held_out_texts(spark):
     good, bad = made_texts(6, 120), [f"{w.upper()}!! " * 30 for w in made_texts(7, 120, 25)]
     docs = spark.createDataFrame(list(enumerate(good + bad)) + [(None, "x"), (900, None), (901, "")], "doc_id bigint, text string")
