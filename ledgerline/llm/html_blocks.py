@@ -11,7 +11,8 @@ bounded sample of pages and from common page parts, so each block's label is
 known.  It has a fixed seed: the same sample gives the same network.
 
 Null and empty pages have no blocks and an empty text.  Unfinished tags at the
-end of a cut page are dropped, and so are scripts, styles and comments.
+end of a cut page are dropped, and so are scripts, styles, drawings and
+comments.  A self-closed ``<svg/>`` is an empty element.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ CHUNK_PAGES, CHUNK_CHARS = 128, 2_000_000
 
 BLOCK_TAGS = frozenset("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_TAG = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|textarea|select|iframe)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)(?:>|$)""", re.S | re.I)
+_TAG = re.compile(r"""<!--.*?(?:-->|$)|<svg(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*/>|<(script|style|noscript|template|svg|textarea|select|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*|[^>]*)(?:>|$)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Elements that usually hold an article, and those that hold something else.

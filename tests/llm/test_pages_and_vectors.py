@@ -31,6 +31,13 @@ def test_main_text(pages):
     assert got == {1: f"Head & line\n\n{TEXT.strip()}\n\nLast one.", 2: TEXT.strip(), 3: "", 4: "", None: "", 6: ""}
 
 
+def test_icons_take_no_text_with_them():
+    article = f"<article><p>{TEXT}</p></article>"
+    for icon in ("<svg/>", '<svg class="a>b" width="9" />', "<svg><path d=x /><title>no</title></svg>", "<svg-icon name=x></svg-icon>"):
+        for after in ("", "<svg><title>no</title></svg>"):
+            assert [block.text for block in html_blocks.blocks(icon + article + after)] == [TEXT.strip()]
+
+
 def test_archives_round_trip(spark, pages, tmp_path):
     warc.register(spark)
     folder = f"file://{tmp_path}/archives"
