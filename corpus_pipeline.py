@@ -5,8 +5,8 @@ returns a DataFrame; it sees all that the step before kept.  ``run`` writes
 each result as Parquet below the session's shared checkpoint folder and reads
 it again, so a lost executor never costs more than one step.
 
-Documents without an id take part under a hash of their text.  Rows that share
-an id are one document in every decision.
+Only rows that share both id and text are one document in every decision, so
+tables merged from several sources may use an id more than once.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ KEY = "__key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(KEY, F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    return docs.withColumn(KEY, F.xxhash64(F.col("doc_id").cast("bigint"), "text"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +35,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     docs = _keyed(docs)
-    groups = jaccard_join.similar_texts(docs.select(F.col(KEY).alias("doc_id"), "text"))
-    first = groups.where("doc_id = group_id").select(F.col("doc_id").alias(KEY)).distinct()
-    return docs.join(first, KEY, "left_semi").dropDuplicates([KEY]).drop(KEY)
+    groups = jaccard_join.similar_texts(docs.select(F.col(KEY).alias("doc_id"), "text")).select(F.col("doc_id").alias(KEY), "group_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("bigint"), KEY)
+    first = docs.select("doc_id", KEY).join(groups, KEY).groupBy("group_id").agg(F.min(order)[KEY].alias(KEY))
+    rows = docs.join(first, KEY, "left_semi").groupBy(KEY, "doc_id").agg(F.min(F.struct(*[name for name in docs.columns if name != KEY])).alias("row"))
+    return rows.select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
