@@ -85,12 +85,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all pages to web archives, repeated payloads once, and list the records read back."""
+    """Write all pages to web archives, repeated payloads once, and list the records with the sizes and digests of the payloads read back."""
     warc.register(spark)
     place = work_folder(spark, f"archives-{uuid.uuid4().hex}")
     warc.mark_revisits(_table(spark, folder, "pages")).write.format("warc").mode("append").save(place)
-    records = spark.read.format("warc").option("payload", "false").load(place)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.measured(spark.read.format("warc").load(place)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,15 @@
 ``pages.write.format("warc").mode("append").save(folder)`` writes one archive
 per task and ``spark.read.format("warc").load(folder)`` reads them back, after
 ``register(spark)``.  Both take the columns of ``SCHEMA`` by name.  Records are
-compressed one by one, as is usual for archives; plain archives can be read, too.
+compressed one by one, as is usual for archives, and each tells its compressed
+length in a gzip extra field.  Archives without that field and plain ones can be
+read, too.
 
 Reading plans partitions of whole files, small ones together.  A record's
 headers are read first; if they don't meet the pushed-down conditions on type,
-address, id or digest, or if the option ``payload`` is "false", its payload is
-passed over without being read or decoded.
+address, id or digest, or if the option ``payload`` is "false", the reader jumps
+to the next record.  Only in compressed archives without the length field does
+it have to decompress what it passes over.
 
 Payloads that repeat are stored once: ``mark_revisits`` says which rows are
 ``response`` records and which only refer to one (``revisit``).
@@ -22,6 +25,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import struct
 import uuid
 from base64 import b32encode
 from collections.abc import Iterator, Sequence
@@ -41,6 +45,8 @@ _ARROW = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PARTITION_BYTES, BATCH_ROWS, BATCH_BYTES = 128_000_000, 5000, 16_000_000
 UNFINISHED = "_unfinished"
+#: How the gzip extra field with a record's compressed length begins: bytes of all fields, name, bytes of this one.
+LENGTH_FIELD = struct.pack("<H2sH", 12, b"LN", 8)
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
@@ -59,6 +65,14 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         F.col("sha1").alias("payload_digest"), F.length("payload").cast("bigint").alias("payload_bytes"), F.when(~again, F.col("payload")).alias("payload"))
 
 
+def measured(records: DataFrame) -> DataFrame:
+    """``records`` with the size and digest of each payload that was read, in place of those its headers name."""
+    sha1 = F.sha1("payload")
+    digits = F.concat(*[F.lpad(F.conv(F.substring(sha1, k, 10), 16, 32), 8, "0") for k in range(1, 41, 10)])
+    digest = F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return records.withColumns({"payload_bytes": F.coalesce(F.length("payload").cast("bigint"), "payload_bytes"), "payload_digest": F.coalesce(digest, "payload_digest")})
+
+
 def record(row: dict, date: str) -> bytes:
     """One record.  ``payload_digest`` is given in hexadecimal."""
     name = lambda page: f"<urn:page:{page}>" if page is not None else f"<urn:uuid:{uuid.uuid4()}>"
@@ -74,6 +88,30 @@ def record(row: dict, date: str) -> bytes:
     return b"".join(("\r\n".join(head).encode("utf-8", "replace"), http, payload, b"\r\n\r\n"))
 
 
+def packed(data: bytes) -> bytes:
+    """Compressed data that tells its own length."""
+    member = gzip.compress(data, 1)
+    length = len(member) + len(LENGTH_FIELD) + 8
+    return b"".join((member[:3], b"\4", member[4:10], LENGTH_FIELD, struct.pack("<Q", length), member[10:]))
+
+
+def packed_length(head: bytes) -> int | None:
+    """The length that compressed data with these first 24 bytes tells, if any."""
+    return struct.unpack("<Q", head[16:24])[0] if len(head) == 24 and head[3] & 4 and head[10:16] == LENGTH_FIELD else None
+
+
+class Part:
+    """The next ``size`` bytes of a file."""
+
+    def __init__(self, file: io.BufferedReader, size: int):
+        self.file, self.left = file, size
+
+    def read(self, size: int) -> bytes:
+        data = self.file.read(min(size, self.left))
+        self.left -= len(data)
+        return data
+
+
 @dataclass
 class Written(WriterCommitMessage):
     """The archive that a task has finished, or None."""
@@ -96,7 +134,7 @@ class ArchiveWriter(DataSourceArrowWriter):
                 store.create_dir(f"{root}/{UNFINISHED}", recursive=True)
                 out = store.open_output_stream(f"{root}/{UNFINISHED}/{name}", compression=None, buffer_size=1 << 20)
             for k in range(batch.num_rows):
-                out.write(gzip.compress(record({column: batch[column][k].as_py() for column in _ARROW.names}, date), 1))
+                out.write(packed(record({column: batch[column][k].as_py() for column in _ARROW.names}, date)))
         if out is None:
             return Written(None)
         out.close()
@@ -156,7 +194,7 @@ class ArchiveReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with io.BufferedReader(store.open_input_file(path), 1 << 20) as raw:
-                for row in self._records(gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else raw):
+                for row in self._unpacked(raw) if path.endswith(".gz") else self._records(raw):
                     rows.append(row)
                     size += len(row["payload"] or b"")
                     if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
@@ -165,7 +203,18 @@ class ArchiveReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
-    def _records(self, stream) -> Iterator[dict]:
+    def _unpacked(self, raw: io.BufferedReader) -> Iterator[dict]:
+        at = 0
+        while length := packed_length(raw.read(24)):
+            raw.seek(at)
+            yield from self._records(gzip.GzipFile(fileobj=Part(raw, length), mode="rb"), alone=True)
+            at += length
+            raw.seek(at)
+        raw.seek(at)
+        yield from self._records(gzip.GzipFile(fileobj=raw))
+
+    def _records(self, stream, alone: bool = False) -> Iterator[dict]:
+        """The wanted records of a stream; one that is ``alone`` in it isn't read further than needed."""
         while first := stream.readline():
             if not first.startswith(b"WARC/"):
                 if first.strip():
@@ -186,6 +235,8 @@ class ArchiveReader(DataSourceReader):
                 if self.payload and row["record_type"] != "revisit":
                     row["payload"], left = stream.read(left), 0
                 yield row
+            if left and alone:
+                return
             if left:
                 stream.seek(stream.tell() + left)
 

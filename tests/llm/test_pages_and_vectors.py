@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import In
 
 from ledgerline.llm import embedding_graph, html_blocks, warc
 
@@ -55,6 +58,33 @@ def test_archives_round_trip(spark, pages, tmp_path):
     assert spark.read.format("warc").load(f"{folder}-none").count() == 0
 
 
+def test_sizes_and_digests_are_those_of_the_payloads_read(spark, pages, tmp_path):
+    warc.register(spark)
+    # Payloads changed for the test after their headers' values were computed.
+    changed = warc.mark_revisits(pages).withColumn("payload", F.concat("payload", F.lit(b"changed")))
+    changed.write.format("warc").mode("append").save(f"file://{tmp_path}/archives")
+    rows = warc.measured(spark.read.format("warc").load(f"file://{tmp_path}/archives")).where("record_type = 'response'").collect()
+    assert len(rows) == 4 and all(bytes(r["payload"]).endswith(b"changed") for r in rows)
+    for r in rows:
+        assert (r["payload_bytes"], r["payload_digest"]) == (len(r["payload"]), base64.b32encode(hashlib.sha1(r["payload"]).digest()).decode())
+
+
+def test_unwanted_records_are_jumped_over(tmp_path):
+    def made(page, payload):
+        return warc.packed(warc.record({"page_id": page, "url": None, "record_type": "response", "refers_to": None, "payload_digest": hashlib.sha1(payload).hexdigest(), "payload_bytes": len(payload), "payload": payload}, "2020-01-01T00:00:00Z"))
+
+    first = bytearray(made(1, np.random.default_rng(1).bytes(500_000)))
+    first[300_000:400_000] = b"\xff" * 100_000  # damaged for the test: reading it fails
+    (tmp_path / "a.warc.gz").write_bytes(bytes(first) + made(2, b"second") + gzip.compress(gzip.decompress(made(3, b"third"))))
+    reader = warc.ArchiveReader(f"file://{tmp_path}", True)
+    assert list(reader.pushFilters([In(("page_id",), (2, 3))])) == []
+    rows = [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+    assert [(row["page_id"], row["payload"]) for row in rows] == [(2, b"second"), (3, b"third")]
+    with pytest.raises((OSError, EOFError, zlib.error)):
+        whole = warc.ArchiveReader(f"file://{tmp_path}", True)
+        list(whole.read(whole.partitions()[0]))
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((40, 16))
