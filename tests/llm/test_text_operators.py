@@ -123,6 +123,21 @@ def test_phrases_are_found(spark, slop):
     assert got[4] == (([(0, 5)], [7]) if slop else ([], []))
 
 
+def test_items_stay_out_of_the_driver(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("items were brought to the driver")
+
+    monkeypatch.setattr(type(spark.range(0)), "toLocalIterator", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 12)  # so that there are several blocks
+    texts = [" ".join(f"w{k}x{n}" for n in range(4)) for k in range(9)]
+    docs = spark.createDataFrame([(k, f"so {text} {texts[0]}") for k, text in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    index = phrase_index.build_index(docs)
+    assert {r["doc_id"]: r["item_ids"] for r in phrase_index.search(spark, index, items).collect()} == {k: sorted({0, k}) for k in range(9)}
+    assert all(r["item_ids"] == [] for r in phrase_index.search(spark, index, items.limit(0)).collect())
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up values: test card numbers, documentation addresses and invented names.
     values = ["4111 1111 1111 1111", "4111111111111112", "+1 (908) 555-0100", "192.0.2.7", "999.0.2.7", "123-45-6789", "2020-02-29", "2020-02-30", "a.b@c.example.com", "password=abcdef012345", "none", "", None]
