@@ -9,7 +9,9 @@ stops with an error and the caller must configure one.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,3 +34,10 @@ def input_tag(folder: str) -> str:
     import hashlib
 
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared folder and read again, so that later steps don't repeat its work."""
+    path = work_folder(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
