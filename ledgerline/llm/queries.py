@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, embedding_graph, html_blocks, jaccard_join, phrase_index, pseudonyms, quality_votes, suffix_dedup, unigram_count, warc
+from ledgerline.llm import byte_bpe, embedding_graph, html_blocks, jaccard_join, passage_index, phrase_index, pseudonyms, quality_votes, suffix_dedup, token_alignment, unigram_count, warc
 from ledgerline.session import work_folder
 
 
@@ -107,3 +107,18 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes or more that an earlier document holds."""
     return suffix_dedup.without_repeats(_table(spark, folder, "documents"))
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each document, and a digest of what is left without windows of twenty words that start earlier in the corpus."""
+    left = passage_index.without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model lie on each document, and how common their links are."""
+    ranks, pieces = tokenizer_file("byte_bpe_50k.tiktoken"), tokenizer_file("piece_bpe_32k.model")
+    found = token_alignment.aligned(
+        _table(spark, folder, "documents"), lambda: (token_alignment.byte_encoder(ranks), token_alignment.piece_encoder(pieces)),
+        lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256)))
+    return found.withColumnRenamed("groups", "groups_sha256").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

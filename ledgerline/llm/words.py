@@ -34,7 +34,11 @@ def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, first bytes and ends of the words of a UTF-8 text."""
     b = np.frombuffer(text, np.uint8)
     b = np.where((b >= 65) & (b <= 90), b + 32, b).astype(np.uint8)
-    inside = (b >= 0x80) | ((b >= 97) & (b <= 122)) | ((b >= 48) & (b <= 57))
+    return hashed_runs(b, (b >= 0x80) | ((b >= 97) & (b <= 122)) | ((b >= 48) & (b <= 57)))
+
+
+def hashed_runs(b: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, first bytes and ends of the runs of bytes that are ``inside``."""
     edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False]))))
     starts, ends = edge[::2], edge[1::2]
     if not len(starts):
