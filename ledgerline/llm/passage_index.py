@@ -18,7 +18,6 @@ Texts are dealt once to groups, and that exchange serves all passes over them.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -130,24 +129,30 @@ def earlier_spans(passages: list[np.ndarray], length: int) -> tuple[np.ndarray,
 
 # Windows and segments ----------------------------------------------------------
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the runs of bytes between white space."""
-    found, at = [], 0
+def joined_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts one after another, and where each text's words end."""
+    text, found, starts, at = b" ".join(texts), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while at < len(text):
         space = _SPACE.search(text, at + PIECE_BYTES)
         stop = space.start() if space else len(text)
         b = np.frombuffer(text, np.uint8, stop - at, at)
-        found.append(hashed_runs(b, (b != 32) & ((b < 9) | (b > 13)))[0])
+        hashes, first, _ = hashed_runs(b, (b != 32) & ((b < 9) | (b > 13)))
+        found.append(hashes)
+        starts.append(first + at)
         at = stop
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    return np.concatenate(found), np.searchsorted(np.concatenate(starts), ends)
 
 
 def _in_order(words: np.ndarray, place: np.ndarray) -> np.ndarray:
     return mix(words + (place.astype(np.uint64) + np.uint64(1)) * np.uint64(_FACTOR))
 
 
-def segments(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Mark, first word and size of each run of windows that share a mark, and whether the run may repeat itself."""
+def segments(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Mark, first word and size of each run of windows that share a mark, and whether the run may repeat itself.
+
+    ``ends`` tells where texts end; no window reaches over an end.
+    """
     n = len(words) - WINDOW + 1
     if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
@@ -159,8 +164,11 @@ def segments(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     while reach * 2 <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
     marks = np.minimum(least[:n], least[width - reach : width - reach + n])
-    first = np.flatnonzero(np.append(True, marks[1:] != marks[:-1]))
+    text = np.repeat(np.arange(len(ends)), np.diff(np.append(0, ends)))
+    inside = text[:n] == text[WINDOW - 1 :]
+    first = np.flatnonzero(np.append(True, (marks[1:] != marks[:-1]) | (text[1:n] != text[: n - 1]) | (inside[1:] != inside[:-1])))
     size = np.diff(np.append(first, n)) + WINDOW - 1
+    first, size = first[inside[first]], size[inside[first]]
     # Equal windows of one run hold its mark more than once, each time within reach of the last.
     again = np.zeros(len(grams) + 1, np.int64)
     for k in range(1, min(width, len(grams) - 1) + 1):
@@ -169,23 +177,20 @@ def segments(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return marks[first], first, size, again[first + size - GRAM + 1] > again[first]
 
 
-def _pieces(table: pa.Table, wanted: set | None = None) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    """Place, key and word hashes of each distinct document of a group."""
-    seen = set()
+def _documents(table: pa.Table, wanted: set | None = None) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
+    """Place and key of each distinct document of a group, their joined words, and where each one's words end."""
+    found = {}
     for place, key, data in zip(table["place"].to_pylist(), table["key"].to_pylist(), table["data"]):
-        if (place, key) not in seen and (wanted is None or (place, key) in wanted):
-            seen.add((place, key))
-            yield (place, key), word_hashes(data.as_buffer().to_pybytes())
+        if wanted is None or (place, key) in wanted:
+            found[place, key] = data.as_buffer().to_pybytes()
+    return list(found), *joined_words(list(found.values()))
 
 
 def _asked(groups: int):
     """For each group and part of the marks, the group's marks; twice those that it has several times."""
     def ask(own: pa.Table) -> pa.Table:
-        marks = [np.zeros(0, np.uint64)]
-        for _, words in _pieces(own):
-            mark, _, _, again = segments(words)
-            marks += [mark, mark[again]]
-        marks = np.sort(np.concatenate(marks))
+        mark, _, _, again = segments(*_documents(own)[1:])
+        marks = np.sort(np.concatenate((mark, mark[again])))
         third = np.zeros(len(marks), bool)
         third[2:] = marks[2:] == marks[:-2]
         marks = marks[~third]
@@ -210,33 +215,31 @@ def _shared(own: pa.Table) -> pa.Table:
 def _occurrences(own: pa.Table, notes: pa.Table) -> pa.Table:
     """A group's segments with shared marks."""
     shared = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x, np.uint64) for x in notes["marks"].to_pylist()]])
-    out = [np.zeros((0, 7), np.int64)]
-    for (place, key), words in _pieces(own) if len(shared) else ():
-        mark, at, size, again = segments(words)
-        good = np.isin(mark, shared)
-        mark, at, size, again = mark[good], at[good], size[good], again[good]
-        if len(mark):
-            inner = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-            content = np.add.reduceat(_in_order(words[inner + np.repeat(at, size)], inner), np.cumsum(size) - size)
-            out.append(np.stack((mark.view(np.int64), content.view(np.int64), np.full(len(at), place), np.full(len(at), key), at, size, again), 1))
-    return pa.table(list(np.concatenate(out).T), ["mark", "content", "place", "key", "at", "size", "again"])
+    names, words, ends = _documents(own)
+    mark, first, size, again = segments(words, ends)
+    good = np.isin(mark, shared)
+    mark, first, size, again = mark[good], first[good], size[good], again[good]
+    inner = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+    content = np.add.reduceat(_in_order(words[inner + np.repeat(first, size)], inner), np.cumsum(size) - size) if len(size) else mark
+    text = np.searchsorted(ends, first, side="right")
+    place, key = np.array(names, np.int64).reshape(-1, 2)[text].T
+    columns = [mark.view(np.int64), content.view(np.int64), place, key, first - np.append(0, ends)[text], size, again.astype(np.int64)]
+    return pa.table(columns, ["mark", "content", "place", "key", "at", "size", "again"])
 
 
 def _passages(own: pa.Table, notes: pa.Table) -> pa.Table:
     """The words of the segments that ``notes`` name; those of very common marks window by window."""
-    names = list(zip(notes["place"].to_pylist(), notes["key"].to_pylist()))
-    asked: dict[tuple[int, int], list] = {}
-    for name, *note in zip(names, notes["mark"].to_pylist(), notes["at"].to_pylist(), notes["size"].to_pylist(), notes["split"].to_pylist()):
-        asked.setdefault(name, []).append(note)
-    out = []
-    for (place, key), words in _pieces(own, set(asked)) if asked else ():
-        for mark, at, size, split in asked[place, key]:
-            if split:
-                for k in range(at, at + size - WINDOW + 1):
-                    part = words[k : k + WINDOW]
-                    out.append((int(np.add.reduce(_in_order(part, np.arange(WINDOW))).view(np.int64)), place, key, k, part.tobytes()))
-            else:
-                out.append((mark, place, key, at, words[at : at + size].tobytes()))
+    wanted = list(zip(notes["place"].to_pylist(), notes["key"].to_pylist()))
+    names, words, ends = _documents(own, set(wanted))
+    starts, out = dict(zip(names, [0, *ends.tolist()])), []
+    for name, mark, at, size, split in zip(wanted, *(notes[column].to_pylist() for column in ("mark", "at", "size", "split"))):
+        begin = starts[name] + at
+        if split:
+            for k in range(size - WINDOW + 1):
+                part = words[begin + k : begin + k + WINDOW]
+                out.append((int(np.add.reduce(_in_order(part, np.arange(WINDOW))).view(np.int64)), *name, at + k, part.tobytes()))
+        else:
+            out.append((mark, *name, at, words[begin : begin + size].tobytes()))
     columns = list(zip(*out)) or [[]] * 5
     return pa.table([pa.array(x, kind) for x, kind in zip(columns, (*[pa.int64()] * 4, pa.binary()))], ["deal", "place", "key", "at", "words"])
 
