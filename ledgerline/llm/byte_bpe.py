@@ -29,9 +29,11 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerline.llm.memory import give_back
+
 CHUNK_CHARS, SLICE_ROWS = 400_000, 256
-#: Remembered slices per worker; beyond it the memory starts afresh.
-CACHED_PIECES = 200_000
+#: Remembered slices per worker, and their characters in all; beyond either the memory starts afresh.
+CACHED_PIECES, CACHED_CHARS = 200_000, 4_000_000
 #: Bytes up to which scanning all pairs for the lowest is faster than a heap of them.
 SHORT_PIECE = 64
 _NEVER = 1 << 40
@@ -193,16 +195,18 @@ class _Pieces:
 
     def __init__(self):
         self.places: dict[str, int] = {}
+        self.chars = 0
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def find(self, pieces: list[str], merger: Merger) -> np.ndarray:
-        if len(self.places) > CACHED_PIECES:
+        if len(self.places) > CACHED_PIECES or self.chars > CACHED_CHARS:
             self.__init__()
         found = np.fromiter(map(self.places.get, pieces, repeat(-1)), np.int64, len(pieces))
         if len(missing := np.flatnonzero(found < 0)):
             unknown = [pieces[k] for k in missing.tolist()]
             new = list(dict.fromkeys(unknown))
             ids, counts = merger.merge([piece.encode("utf-8", "surrogatepass") for piece in new])
+            self.chars += sum(map(len, new))
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
             self.ids = np.append(self.ids, ids.astype(np.int32))
             self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(counts))
@@ -284,7 +288,9 @@ def encode(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *_lists(texts, vocabulary)])
+        found = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *_lists(texts, vocabulary)])
+        give_back()
+        return found
 
     return ids(F.coalesce(text, F.lit("")))
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
+from ledgerline.llm.memory import tidy
 from ledgerline.llm.words import mix, owned_words, shingles, text_chunks
 
 WIDTH, THRESHOLD = 5, 0.8
@@ -188,7 +189,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, width: int = WI
             signs = _signatures(hashes, counts, width)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(_same_words(hashes, counts), pa.binary()), pa.array([s.tobytes() for s in signs], pa.binary())], ["doc_id", "words", "signs"])
 
-    signed = docs.mapInArrow(sign, "doc_id bigint, words binary, signs binary").checkpoint()
+    signed = docs.mapInArrow(tidy(sign), "doc_id bigint, words binary, signs binary").checkpoint()
     classes = signed.where("words IS NOT NULL").groupBy("words").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies"), F.min("signs").alias("signs"))
     classes = classes.checkpoint()
 
@@ -213,7 +214,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, width: int = WI
                 stays[left[good]] = stays[right[good]] = True
             yield from table.filter(pa.array(stays)).to_batches()
 
-    near = placed.select(*[part.split()[0] for part in kept.split(", ")]).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(prune, kept)
+    near = placed.select(*[part.split()[0] for part in kept.split(", ")]).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(tidy(prune), kept)
     texts = docs.withColumnRenamed("doc_id", "class_id")
     found = "words binary, class_id bigint, links bigint, root bigint"
 
@@ -246,7 +247,7 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, width: int = WI
             yield pa.RecordBatch.from_arrays([table["words"].combine_chunks(), pa.array(ids), pa.array(links), pa.array(root)], ["words", "class_id", "links", "root"])
 
     chosen = near.join(texts, "class_id")
-    pairs = chosen.repartition("bucket").sortWithinPartitions("bucket", "class_id").mapInArrow(verify, found).where("links > 0").checkpoint()
+    pairs = chosen.repartition("bucket").sortWithinPartitions("bucket", "class_id").mapInArrow(tidy(verify), found).where("links > 0").checkpoint()
     linked = pairs.groupBy("words").agg(F.sum("links").alias("links"))
     groups = components(pairs.select("class_id", "root"))
     known = classes.join(linked, "words", "left").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left").select(

@@ -31,6 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.memory import tidy
 from ledgerline.llm.words import text_chunks, words
 from ledgerline.session import work_folder
 
@@ -72,7 +73,7 @@ def build_index(docs: DataFrame, gap: int = 64) -> DataFrame:
         for ids, texts in text_chunks(batches, SHARD_BYTES):
             yield pa.RecordBatch.from_pylist([_shard(ids, texts, gap)], schema)
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(shards, INDEX)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tidy(shards), INDEX)
 
 
 class Phrases:
@@ -200,7 +201,7 @@ def search(spark: SparkSession, index: DataFrame, items: DataFrame, width: int =
                 runs = [_runs(spans.get(d, ())) for d in range(len(firsts))]
                 yield pa.RecordBatch.from_arrays([docs[0], docs[1].cast(pa.int64()), pa.array(runs, schema.field(2).type), pa.array([sorted(items_in.get(d, ())) for d in range(len(firsts))], schema.field(3).type)], schema=schema)
 
-    return index.mapInArrow(look, FOUND)
+    return index.mapInArrow(tidy(look), FOUND)
 
 
 def _runs(spans) -> list[dict]:

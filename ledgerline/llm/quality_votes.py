@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.memory import give_back, tidy
 from ledgerline.llm.words import owned_words, text_chunks
 
 #: Hashed byte sequences; one more term marks repeated words.
@@ -108,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Voters:
             yield pa.RecordBatch.from_arrays([pa.array([x["doc_id"] for x in own], pa.int64()), pa.array([x["label"] for x in own], pa.int32()), pa.array([row.astype(np.float16).tobytes() for row in term_counts(texts)], pa.binary())], ["doc_id", "label", "counts"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "label").alias("own"), "text")
-    rows = texts.mapInArrow(count, "doc_id bigint, label int, counts binary").orderBy(F.xxhash64("doc_id"), "doc_id", "counts").limit(sample).collect()
+    rows = texts.mapInArrow(tidy(count), "doc_id bigint, label int, counts binary").orderBy(F.xxhash64("doc_id"), "doc_id", "counts").limit(sample).collect()
     counts = np.frombuffer(b"".join(row["counts"] for row in rows), np.float16).reshape(-1, TERMS).astype(np.float32)
     return fit(counts, np.array([row["label"] for row in rows], np.float64))
 
@@ -124,6 +125,7 @@ def score(docs: DataFrame, voters: Voters, column: str = "score") -> DataFrame:
     def vote(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([pa.nulls(len(texts)), texts], ["own", "text"])
         scores = [shared.value.score(part[k : k + 256]) for _, part in text_chunks([batch], CHUNK_BYTES) for k in range(0, len(part), 256)]
+        give_back()
         return pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
 
     return docs.withColumn(column, vote("text"))

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.memory import tidy
 from ledgerline.llm.words import text_chunks
 from ledgerline.session import work_table
 
@@ -190,7 +191,7 @@ def aligned(docs: DataFrame, encoders: Callable[[], tuple], groups: Callable[[Co
     Texts that are null or empty, or that either tokenizer changes, have no
     tokens.  Repeated rows count as documents of their own.
     """
-    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_aligner(encoders), _ALIGNED)
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tidy(_aligner(encoders)), _ALIGNED)
     rows = work_table(rows.withColumn("groups", groups(F.col("groups"))), "aligned")
     pair = F.posexplode(F.arrays_zip("pairs", "times")).alias("number", "pair")
     pairs = rows.where("pairs is not null").select("chunk", pair).select("chunk", "number", "pair.pairs", F.col("pair.times").alias("texts"))
