@@ -19,10 +19,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ranking import rank_global
 from ledgerline.plans import roster
 from ledgerline.plans.roster import ROSTER_DEPARTMENT_PARSE_SQL, ROSTER_GRADE_PARSE_SQL, ROSTER_STAFF_PARSE_SQL
-from ledgerline.sources.catalog import create_table, drop_table, insert_rows
-from ledgerline.sources.tables import VARCHAR_LIMITS
+from ledgerline.plans.workforce import with_tenure
+from ledgerline.sources.catalog import create_table, drop_table, insert_rows, scan_table
+from ledgerline.sources.printouts import scan_printouts
+from ledgerline.sources.published import PublishedTable
+from ledgerline.sources.tables import STAFF, VARCHAR_LIMITS
 
 VERSION_ORDER = ["printed_at", "sheet_id", "line_no"]
 
@@ -153,16 +157,55 @@ def merge_staff(staff: DataFrame, candidates: DataFrame) -> DataFrame:
     return kept.unionByName(candidates.select(*EMPLOYEE_COLUMNS))
 
 
-def merge_staff_table(spark: SparkSession, table_path: str, sheets: DataFrame, departments: DataFrame) -> DataFrame:
-    """Merge newer printouts into the employee table stored at ``table_path``; returns the new table.
+def merge_staff_table(table: PublishedTable, sheets: DataFrame, departments: DataFrame) -> DataFrame:
+    """Merge newer printouts into the stored employee table; returns the new table.
 
-    The merged result is checkpointed before it overwrites the table it was
-    read from.  Merging the same printouts again changes nothing.
+    The merged rows are written beside the old ones and then published, so a
+    stop leaves the old table, and whoever reads it can go on.  Merging the
+    same printouts again changes nothing.
     """
-    current = spark.read.parquet(table_path)
-    merged = merge_staff(current, merge_candidates(sheets, departments)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    candidates = merge_candidates(sheets, departments).checkpoint(eager=True)
+    table.change(lambda now: {"employees": table.write(merge_staff(_stored_staff(table, now), candidates))})
+    return _stored_staff(table, table.current()[1])
+
+
+def store_staff(staff: DataFrame, table: PublishedTable) -> None:
+    """Store the employee table for later merges, unless it is there."""
+    if not table.current()[0]:
+        folder = table.write(staff.select(*EMPLOYEE_COLUMNS))
+        table.change(lambda now: None if now else {"employees": folder})
+
+
+def _stored_staff(table: PublishedTable, content: dict) -> DataFrame:
+    return table.spark.read.schema(STAFF).parquet(content["employees"])
+
+
+def change_log(staff: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every value that merging ``candidates`` changes in ``staff``: emp_id, column, old_value, new_value.
+
+    Values are given as text.  A new employee has NULL in all old columns, the
+    id included.  Only rows with a candidate can change, so no others are read
+    into the comparison.
+    """
+    names = {name: f"_old_{name}" for name in EMPLOYEE_COLUMNS}
+    old = staff.select(*[F.col(name).alias(as_old) for name, as_old in names.items()])
+    both = candidates.join(old, candidates["emp_id"] == old["_old_emp_id"], "left")
+    cells = [F.struct(F.lit(name).alias("column"), F.col(as_old).cast("string").alias("old_value"), F.col(name).cast("string").alias("new_value"))
+             for name, as_old in names.items()]
+    return both.select("emp_id", F.inline(F.array(*cells))).where("not old_value <=> new_value")
+
+
+def tenure_list(department: DataFrame, employees: DataFrame, as_of=None) -> DataFrame:
+    """The loaded staff with department names, ranked and sorted by days employed, unknown hire dates first."""
+    named = with_tenure(employees, as_of).join(department.select("dep_id", "dep_name"), "dep_id", "left")
+    listed = named.select("emp_id", "emp_name", "job_name", "dep_name", "hire_date", "day_on_work")
+    return rank_global(listed, "day_on_work", descending=True, nulls_first=True).orderBy("rank")
+
+
+def tenure_list_job(spark: SparkSession, files: str, database: str, location: str, as_of=None) -> DataFrame:
+    """Load the workforce tables from a folder of printout files, read them back and list the staff by tenure."""
+    reload_workforce(spark, scan_printouts(spark, files), database, location)
+    return tenure_list(scan_table(spark, f"{database}.department"), scan_table(spark, f"{database}.employees"), as_of)
 
 
 def _latest_sql(src: str, key: str) -> str:
@@ -171,7 +214,7 @@ def _latest_sql(src: str, key: str) -> str:
             f"WHERE rn = 1")
 
 
-WORKFORCE_RELOAD_SQL = f"""
+_LOADED_SQL = f"""
 WITH d AS (
   SELECT *, CASE WHEN malformed THEN 'malformed' WHEN dep_id IS NULL THEN 'missing_key'
                  WHEN length(dep_name) > 20 OR length(dep_location) > 15 THEN 'too_long' END AS reason
@@ -187,7 +230,9 @@ g AS (
   SELECT gp.*, r.printed_at, CASE WHEN gp.malformed THEN 'malformed' WHEN gp.grade IS NULL THEN 'missing_key' END AS reason
   FROM ({ROSTER_GRADE_PARSE_SQL}) gp JOIN roster_sheets r ON r.sheet_id = gp.sheet_id AND r.line_no = gp.line_no
 ), gw AS ({_latest_sql("g", "grade")})
-SELECT 'department' AS table_name, (SELECT COUNT(*) FROM dw) AS loaded,
+"""
+
+WORKFORCE_RELOAD_SQL = f"""{_LOADED_SQL}SELECT 'department' AS table_name, (SELECT COUNT(*) FROM dw) AS loaded,
        (SELECT COUNT(*) FROM d WHERE reason IS NOT NULL) AS rejected,
        (SELECT COUNT(*) FROM d WHERE reason IS NULL) - (SELECT COUNT(*) FROM dw) AS superseded
 UNION ALL
@@ -211,3 +256,16 @@ WHERE emp_id NOT IN (SELECT emp_id FROM w)
 UNION ALL
 SELECT emp_id, emp_name, job_name, manager_id, hire_date, salary, commission, dep_id FROM w
 """
+
+# Days employed as of 2022-04-01.
+TENURE_LIST_SQL = f"""{_LOADED_SQL}, t AS (
+  SELECT ef.*, dw.dep_name AS department, CAST(DATE '2022-04-01' - hire_date AS INTEGER) AS day_on_work
+  FROM ef LEFT JOIN dw USING (dep_id) WHERE NOT fk
+)
+SELECT emp_id, emp_name, job_name, department AS dep_name, hire_date, day_on_work, RANK() OVER (ORDER BY day_on_work DESC NULLS FIRST) AS rank FROM t
+"""
+
+STAFF_CHANGE_LOG_SQL = f"WITH m AS ({STAFF_MERGE_FROM_ROSTER_SQL}) " + " UNION ALL ".join(
+    f"SELECT m.emp_id, '{name}' AS column, CAST(s.{name} AS VARCHAR) AS old_value, CAST(m.{name} AS VARCHAR) AS new_value "
+    f"FROM m LEFT JOIN staff s USING (emp_id) WHERE s.{name} IS DISTINCT FROM m.{name}"
+    for name in EMPLOYEE_COLUMNS)

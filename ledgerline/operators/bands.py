@@ -23,11 +23,11 @@ def join_bands(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str,
                how: str = "inner") -> DataFrame:
     """Join rows to the bands with ``lo <= value <= hi``, comparing exact values.
 
-    A NULL value or a NULL bound matches nothing.  A value inside two
+    A NULL value, a NULL bound or a band with ``lo > hi`` matches nothing.  A value inside two
     overlapping bands matches both.  ``how`` is ``inner``, ``left`` or
     ``left_anti``.  Band columns must not clash with ``df``'s columns.
     """
-    bands = bands.filter(F.col(lo).isNotNull() & F.col(hi).isNotNull())
+    bands = bands.filter(F.col(lo) <= F.col(hi))
     cond: Column = (F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi))
     width = _bucket_width(bands, lo, hi, target=4)
     b = bands.withColumn(
@@ -42,9 +42,9 @@ def overlapping_pairs(bands: DataFrame, key: str, lo: str, hi: str) -> DataFrame
     """Pairs of bands ``a < b`` (by ``key``) whose inclusive ranges share a value.
 
     Returns ``<key>_a, <key>_b, overlap_from, overlap_to``.  Bands with a
-    NULL bound are ignored.
+    NULL bound or with ``lo > hi`` are ignored.
     """
-    clean = bands.filter(F.col(lo).isNotNull() & F.col(hi).isNotNull()).select(key, lo, hi)
+    clean = bands.filter(F.col(lo) <= F.col(hi)).select(key, lo, hi)
     a = clean.select(*[F.col(c).alias(f"{c}_a") for c in (key, lo, hi)])
     b = clean.select(*[F.col(c).alias(f"{c}_b") for c in (key, lo, hi)])
     overlap = ((F.col(f"{key}_a") < F.col(f"{key}_b"))

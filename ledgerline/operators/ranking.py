@@ -66,95 +66,68 @@ def _join_rank_back(df: DataFrame, ranks: DataFrame, cols: list[str], rank_col:
     return out.drop(*[f"_r{i}" for i in range(len(cols))])
 
 
+def _numeric_key(c: Column, dtype: T.DataType) -> Column:
+    if isinstance(dtype, T.DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    return c.cast("double")
+
+
 def rank_within(df: DataFrame, keys, value: str, descending: bool = True,
                 nulls_first: bool = False, rank_col: str = "rank",
-                max_rank: int | None = None) -> DataFrame:
+                max_rank: int | None = None, values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows in the same group strictly ahead.
 
-    Groups are the ``keys`` values, NULL forming its own group.  Ties share a
-    rank and leave a gap, exactly like SQL ``RANK()``.  With no keys this is
-    a company-wide rank computed without a single-partition window (see
-    :func:`rank_global`).  With ``max_rank`` only rows ranked at most that
-    are returned, and the cut is applied to the small rank table before the
-    join back.
+    Groups are the ``keys`` values, NULL forming its own group; without keys
+    the table is one group.  Ties share a rank and leave a gap, exactly like
+    SQL ``RANK()``.  With ``max_rank`` only rows ranked at most that are
+    returned, and the cut is applied before the join back.
+
+    No task sorts a whole group:
+
+    1. Count rows per group and distinct value (partial aggregation absorbs hot values).
+    2. Cut the values into ranges at approximate quantiles, so that each range
+       holds about ``values_per_range`` of them over all groups.  NULL is a range of its own.
+    3. Within each group's range a window counts the rows strictly ahead; a
+       prefix sum over the group's few range totals adds those of other ranges.
+    4. Join the rank back to the rows on group and value, NULL matching NULL.
+
+    Building the plan runs eager jobs: the checkpointed counts and their quantiles.
     """
+    from pyspark.ml.feature import Bucketizer
+
     keys = _names(keys)
-    if not keys:
-        out = rank_global(df, value, descending, nulls_first, rank_col)
-        return out if max_rank is None else out.filter(F.col(rank_col) <= max_rank)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ahead = Window.partitionBy(*keys).orderBy(_order(F.col(value), descending, nulls_first)) \
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    key = _numeric_key(F.col(value), df.schema[value].dataType) * F.lit(-1.0 if descending else 1.0)
+    counts = counts.withColumn("_key", F.coalesce(key, F.lit(0.0)))
+
+    ranges = counts.count() // values_per_range + 2
+    cuts = counts.filter(F.col(value).isNotNull()).approxQuantile("_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
+    ranged = ranged.withColumn("_range", F.when(F.col(value).isNull(), -1.0 if nulls_first else float(len(splits))).otherwise(F.col("_range")))
+
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_tot"))
+    offsets = totals.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], F.col("_range").alias("_of"),
+                            F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_offset"))
+    ahead = Window.partitionBy(*keys, "_range").orderBy(_order(F.col(value), descending, nulls_first)) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(*keys, value,
-                          (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("bigint").alias(rank_col))
+    local = ranged.select(*keys, value, "_range", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
+    same = F.col("_range") == F.col("_of")
+    for i, k in enumerate(keys):
+        same = same & local[k].eqNullSafe(F.col(f"_o{i}"))
+    ranks = local.join(offsets, same).select(*keys, value, (F.col("_offset") + F.col("_ahead") + 1).cast("bigint").alias(rank_col))
     if max_rank is not None:
         ranks = ranks.filter(F.col(rank_col) <= max_rank)
     return _join_rank_back(df, ranks, keys + [value], rank_col)
 
 
-def _numeric_key(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    return c.cast("double")
-
-
 def rank_global(df: DataFrame, value: str, descending: bool = True, nulls_first: bool = False,
                 rank_col: str = "rank", values_per_range: int = VALUES_PER_RANGE) -> DataFrame:
-    """Company-wide ``RANK()`` without moving all rows into one partition.
-
-    1. Count rows per distinct value (partial aggregation absorbs hot values).
-    2. Cut the distinct values into ranges at approximate quantiles, so each
-       range holds about ``values_per_range`` distinct values.
-    3. Within each range, a window gives the count of rows strictly ahead;
-       a prefix sum over the (few) range totals gives each range's offset.
-    4. Join the rank back to the rows on the value, NULL matching NULL.
-
-    Building the plan runs eager jobs: a checkpoint of the input, a count of
-    its distinct values and the quantile sketch.  Only the range totals, whose size is bounded by the
-    number of ranges, are broadcast.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    dtype = df.schema[value].dataType
-    # The input is read for the counts, the sketch and the join back:
-    # checkpoint it once so an expensive input is computed only once.
-    df = df.checkpoint(eager=True)
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    sign = -1.0 if descending else 1.0
-    nonnull = counts.filter(F.col(value).isNotNull()) \
-        .withColumn("_key", _numeric_key(F.col(value), dtype) * F.lit(sign))
-
-    ranges = nonnull.count() // values_per_range + 2
-    cuts = nonnull.approxQuantile("_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
-    cuts = sorted(set(cuts))
-    splits = [float("-inf")] + cuts + [float("inf")]
-    if len(splits) < 3:
-        splits = [float("-inf"), 0.0, float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(nonnull)
-
-    totals = bucketed.groupBy("_bucket").agg(F.sum("_n").alias("_tot"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_offset"))
-
-    ahead = Window.partitionBy("_bucket").orderBy(_order(F.col(value), descending, False)) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    local = bucketed.select(value, "_bucket", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_ahead"))
-
-    null_rows = counts.filter(F.col(value).isNull())
-    if nulls_first:
-        null_total = null_rows.select(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
-        ranked = local.join(F.broadcast(offsets), "_bucket") \
-            .select(value, (F.lit(1) + null_total + F.col("_offset") + F.col("_ahead")).cast("bigint").alias(rank_col))
-        null_rank = null_rows.select(value, F.lit(1).cast("bigint").alias(rank_col))
-    else:
-        nonnull_total = nonnull.select(F.coalesce(F.sum("_n"), F.lit(0))).scalar()
-        ranked = local.join(F.broadcast(offsets), "_bucket") \
-            .select(value, (F.lit(1) + F.col("_offset") + F.col("_ahead")).cast("bigint").alias(rank_col))
-        null_rank = null_rows.select(value, (F.lit(1) + nonnull_total).cast("bigint").alias(rank_col))
-    ranks = ranked.unionByName(null_rank)
-    return _join_rank_back(df, ranks, [value], rank_col)
+    """Whole-table ``RANK()``; the input is checkpointed, so an expensive one is computed once."""
+    return rank_within(df.checkpoint(eager=True), [], value, descending, nulls_first, rank_col, values_per_range=values_per_range)
 
 
 def top_k_within(df: DataFrame, keys, value: str, k: int, descending: bool = True,

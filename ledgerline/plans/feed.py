@@ -141,6 +141,20 @@ def daily_units(deduped: DataFrame, lateness_days: int = 7) -> DataFrame:
                  F.count(F.when(~ok, F.lit(1))).alias("late_lines")))
 
 
+def reconcile_units(loaded: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Delivered units per order day in the loaded feed and in purchases, and how far they are apart.
+
+    NULL is a day of its own, and days that only one side has are kept, so each
+    column adds up to its side's total.
+    """
+    units, none = F.col("numberOfProduct").cast("bigint"), F.lit(0).cast("bigint")
+    sides = [side.filter(F.col("status") == "delivered").select("orderDate", a.alias("feed_units"), b.alias("purchase_units"))
+             for side, a, b in ((loaded, units, none), (purchases, none, units))]
+    days = sides[0].union(sides[1]).groupBy("orderDate").agg(
+        *[F.coalesce(F.sum(c), none).alias(c) for c in ("feed_units", "purchase_units")])
+    return days.withColumn("difference", F.col("feed_units") - F.col("purchase_units"))
+
+
 _PARSE_CTE = r"""
 f AS (
   SELECT received_at, file_name, line_no, line,
@@ -262,3 +276,13 @@ WITH {_PARSE_CTE}
 SELECT file_name, line_no, received_at, customerID, orderID, productID, numberOfProduct, orderDate, status
 FROM p WHERE text <> '' AND NOT (wrong_count OR bad_value)
 """
+
+FEED_PURCHASE_RECONCILIATION_SQL = f"""
+WITH l AS ({ORDER_FEED_LOAD_SQL}), b AS (
+  SELECT orderDate, numberOfProduct AS f, 0 AS p FROM l WHERE status = 'delivered'
+  UNION ALL SELECT orderDate, 0, numberOfProduct FROM purchases WHERE status = 'delivered'
+)
+SELECT orderDate, CAST(COALESCE(SUM(f), 0) AS BIGINT) AS feed_units, CAST(COALESCE(SUM(p), 0) AS BIGINT) AS purchase_units,
+       CAST(COALESCE(SUM(f), 0) - COALESCE(SUM(p), 0) AS BIGINT) AS difference
+FROM b GROUP BY orderDate
+"""

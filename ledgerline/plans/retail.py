@@ -20,7 +20,7 @@ Aggregations run before joins wherever the result allows it, so the large
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.checks import check_foreign_key, check_primary_key
@@ -378,6 +378,23 @@ def sample_orders_by_status(purchases: DataFrame, fraction: float = 0.01, seed:
     return bernoulli_sample(purchases, fraction, seed)
 
 
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """How many customers of each first-order month have delivered lines in later months.
+
+    One row per cohort (a month's first day) and number of calendar months
+    since; ``share`` is that of the cohort's customers.
+    """
+    lines = delivered(purchases).filter(F.col("customerID").isNotNull() & F.col("orderDate").isNotNull())
+    months = lines.select("customerID", F.trunc("orderDate", "month").alias("month")).distinct()
+    first = months.groupBy("customerID").agg(F.min("month").alias("cohort"))
+    later = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).cast("int")
+    counts = (months.join(first, "customerID").groupBy("cohort", later.alias("months_later"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    # A cohort has one row per month by now; its size is the row of month 0.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("customers") / size)
+
+
 def delivered_status_variants(purchases: DataFrame) -> DataFrame:
     """Lines left out of every delivered total because their status only looks delivered.
 
@@ -664,3 +681,13 @@ SELECT lower(trim(status)) AS status, COUNT(*) AS rows, COUNT(DISTINCT id) AS id
        COALESCE(list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)), []::VARCHAR[]) AS spellings
 FROM shoppers GROUP BY lower(trim(status))
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customerID, date_trunc('month', orderDate) AS month FROM purchases
+  WHERE status = 'delivered' AND customerID IS NOT NULL AND orderDate IS NOT NULL
+), c AS (SELECT *, MIN(month) OVER (PARTITION BY customerID) AS cohort FROM m)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, COUNT(*) AS customers,
+       COUNT(*) / (SELECT COUNT(DISTINCT customerID) FROM c AS s WHERE s.cohort = c.cohort) AS share
+FROM c GROUP BY cohort, month
+"""

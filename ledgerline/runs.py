@@ -15,9 +15,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.jobs import feed_load, report, workforce_load
+from ledgerline.jobs import favorites, feed_load, line_history, report, workforce_load
 from ledgerline.plans import feed, learned, retail, roster, workforce
 from ledgerline.session import input_tag, work_folder
+from ledgerline.sources.published import PublishedTable
 from ledgerline.sources.tables import read_table, table_path
 from ledgerline.streaming import feed_stream
 
@@ -183,6 +184,21 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return learned.product_recommendations(*_t(spark, folder, "purchases", "catalog"), k=10)
 
 
+def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits of the learned recommendations and of a popularity list on each customer's last order day."""
+    return learned.recommendation_backtest(*_t(spark, folder, "purchases"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each first-order month come back in later months."""
+    return retail.customer_retention(*_t(spark, folder, "purchases"))
+
+
+def feed_purchase_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered units per order day in the loaded feed against those in purchases."""
+    return feed.reconcile_units(order_feed_load(spark, folder), *_t(spark, folder, "purchases"))
+
+
 def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with delivered lines, its segment and the features that placed it there."""
     return learned.shopper_segments(*_t(spark, folder, "purchases", "catalog"), k=4)
@@ -423,7 +439,7 @@ def favorite_product_report_by_spend(spark: SparkSession, folder: str) -> DataFr
 
 def order_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every not-yet-committed file of ``feed``; returns the number of files committed."""
-    base = _job_folder(spark, "order_feed_load", folder)
+    base = f"{_job_folder(spark, 'order_feed_load', folder)}/{_feed_version(spark, folder)}"
     table, quarantine, ledger = f"{base}/order_lines", f"{base}/quarantine", f"{base}/ledger"
     feed_load.load_feed(spark, read_table(spark, folder, "order_feed"), table, quarantine, ledger)
     return feed_load.read_loaded(spark, table, ledger)
@@ -431,10 +447,17 @@ def order_feed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_feed_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed's good lines into the order-line state table at ``table``."""
-    table = _job_folder(spark, "order_feed_merge", folder) + "/order_lines_by_range"
+    table = f"{_job_folder(spark, 'order_feed_merge', folder)}/{_feed_version(spark, folder)}/order_lines_by_range"
     return feed_load.upsert_order_lines(spark, read_table(spark, folder, "order_feed"), table)
 
 
+def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order line in the feed, with the period in which it was valid."""
+    table = PublishedTable(spark, f"{_job_folder(spark, 'order_line_history', folder)}/{_feed_version(spark, folder)}")
+    line_history.load(read_table(spark, folder, "order_feed"), table)
+    return line_history.read_history(table)
+
+
 def workforce_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Drop, create and load department, employees and salary_grade; return the counts."""
     base = _job_folder(spark, "workforce_reload", folder)
@@ -443,11 +466,26 @@ def workforce_reload(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staff_merge_from_roster(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge newer printouts into the employee table stored at ``table_path``; returns the new table."""
-    staff_table = _job_folder(spark, "staff_merge_from_roster", folder) + "/employees"
-    read_table(spark, folder, "staff").write.mode("overwrite").parquet(staff_table)
-    return workforce_load.merge_staff_table(spark, staff_table, read_table(spark, folder, "roster_sheets"),
-                                            read_table(spark, folder, "departments"))
+    """The stored employee table after merging the newer printouts."""
+    version = _version(spark, folder, "staff", "roster_sheets", "departments")
+    table = PublishedTable(spark, f"{_job_folder(spark, 'staff_merge_from_roster', folder)}/{version}")
+    workforce_load.store_staff(read_table(spark, folder, "staff"), table)
+    return workforce_load.merge_staff_table(table, *_t(spark, folder, "roster_sheets", "departments"))
+
+
+def staff_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value that merging the newer printouts changes in the employee table, old against new."""
+    staff, sheets, departments = _t(spark, folder, "staff", "roster_sheets", "departments")
+    return workforce_load.change_log(staff, workforce_load.merge_candidates(sheets, departments))
+
+
+def favorite_changes_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose favourite products change when the merged feed is added to the purchases."""
+    purchases, lines = _t(spark, folder, "purchases", "order_feed")
+    version = _version(spark, folder, "purchases", "order_feed")
+    table = PublishedTable(spark, f"{_job_folder(spark, 'favorite_changes_from_feed', folder)}/{version}")
+    favorites.store(purchases, table)
+    return favorites.refresh(purchases, feed.merge_feed(lines), "feed", table)
 
 
 # Streaming ------------------------------------------------------------------
@@ -457,12 +495,18 @@ def _feed_source(folder: str) -> str:
     return f"{folder.rstrip('/')}/order_feed{{.parquet}}"
 
 
+def _version(spark: SparkSession, folder: str, *names: str) -> str:
+    """Changes when the tables' files do, so that rewritten tables start with results of their own."""
+    total = 0
+    for name in names:
+        files = spark.read.parquet(table_path(folder, name)).select(
+            "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        total = 31 * total + int(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0] or 0)
+    return f"{total % 2**64:016x}"
+
+
 def _feed_version(spark: SparkSession, folder: str) -> str:
-    """Changes when the feed's files do, so that a rewritten table starts a stream of its own."""
-    files = spark.read.parquet(table_path(folder, "order_feed")).select(
-        "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    total = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
-    return f"{int(total or 0) % 2**64:016x}"
+    return _version(spark, folder, "order_feed")
 
 
 def _stream_latest_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import runs
-from ledgerline.jobs import feed_load, report, workforce_load
+from ledgerline.jobs import favorites, feed_load, report, workforce_load
 from ledgerline.plans import feed
 from ledgerline.session import input_tag
+from ledgerline.sources.printouts import scan_printouts
+from ledgerline.sources.published import PublishedTable
 from ledgerline.sources.tables import read_table, table_path
 from tests.oracle import assert_same
 
@@ -23,6 +25,9 @@ CASES = [
     ("order_feed_merge", feed.ORDER_FEED_MERGE_SQL),
     ("workforce_reload", workforce_load.WORKFORCE_RELOAD_SQL),
     ("staff_merge_from_roster", workforce_load.STAFF_MERGE_FROM_ROSTER_SQL),
+    ("staff_change_log", workforce_load.STAFF_CHANGE_LOG_SQL),
+    ("favorite_changes_from_feed", favorites.FAVORITE_CHANGES_SQL),
+    ("feed_purchase_reconciliation", feed.FEED_PURCHASE_RECONCILIATION_SQL),
 ]
 
 
@@ -86,15 +91,66 @@ def test_upsert_is_order_independent_and_idempotent(spark, sf0001):
     assert once == again == whole
 
 
-def test_staff_merge_rerun_changes_nothing(spark, sf0001):
-    path = tempfile.mkdtemp(prefix="staff-") + "/employees"
-    read_table(spark, sf0001, "staff").write.parquet(path)
+def test_staff_merge_rerun_changes_nothing(spark, sf0001, tmp_path):
+    table = PublishedTable(spark, str(tmp_path))
+    workforce_load.store_staff(read_table(spark, sf0001, "staff"), table)
     sheets, deps = read_table(spark, sf0001, "roster_sheets"), read_table(spark, sf0001, "departments")
-    once = Counter(map(tuple, workforce_load.merge_staff_table(spark, path, sheets, deps).collect()))
-    twice = Counter(map(tuple, workforce_load.merge_staff_table(spark, path, sheets, deps).collect()))
+    once = Counter(map(tuple, workforce_load.merge_staff_table(table, sheets, deps).collect()))
+    twice = Counter(map(tuple, workforce_load.merge_staff_table(table, sheets, deps).collect()))
     assert once == twice
 
 
+def test_a_stopped_merge_leaves_the_old_staff(spark, sf0001, tmp_path, monkeypatch):
+    table = PublishedTable(spark, str(tmp_path))
+    workforce_load.store_staff(read_table(spark, sf0001, "staff"), table)
+    before = table.current()
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(PublishedTable, "publish", stop)
+    with pytest.raises(InterruptedError):
+        workforce_load.merge_staff_table(table, read_table(spark, sf0001, "roster_sheets"), read_table(spark, sf0001, "departments"))
+    assert table.current() == before
+    assert spark.read.parquet(before[1]["employees"]).count() == read_table(spark, sf0001, "staff").count()
+
+
+def test_change_log_turns_staff_into_the_merged_table(spark, odd):
+    staff = {r["emp_id"]: [None if v is None else str(v) for v in r] for r in read_table(spark, odd, "staff").collect()}
+    for emp, column, old, new in runs.staff_change_log(spark, odd).collect():
+        row = staff.setdefault(emp, [None] * len(workforce_load.EMPLOYEE_COLUMNS))
+        k = workforce_load.EMPLOYEE_COLUMNS.index(column)
+        assert row[k] == old != new
+        row[k] = new
+    merged = runs.staff_merge_from_roster(spark, odd).collect()
+    assert sorted(staff.values(), key=str) == sorted(([None if v is None else str(v) for v in r] for r in merged), key=str)
+
+
+def test_refreshed_favorites_equal_all_worked_out_anew(spark, sf0001, tmp_path):
+    purchases, lines = read_table(spark, sf0001, "purchases"), feed.merge_feed(read_table(spark, sf0001, "order_feed"))
+    table = PublishedTable(spark, str(tmp_path))
+    favorites.store(purchases, table)
+    first = favorites.refresh(purchases, lines, "a", table).collect()
+    assert first == favorites.refresh(purchases, lines, "a", table).collect()  # the same lines again
+    whole = favorites.favorite_sets(purchases.union(lines.select(purchases.columns)))
+    assert sorted(map(str, favorites.read(table).collect())) == sorted(map(str, whole.collect()))
+
+
+def test_printouts_keep_their_line_numbers(spark, tmp_path):
+    # Made-up sheets; small blocks, so that a file is read in several pieces.
+    for sheet, n in ((1, 3000), (2, 1), (3, 500)):
+        folder = tmp_path / f"sheet_id={sheet}" / "sheet_name=employees" / "printed_at=2020-01-02 03%3A04%3A05"
+        folder.mkdir(parents=True)
+        (folder / "a.txt").write_text("".join(f"{sheet}|{k}\n" if k % 7 else "\n" for k in range(1, n + 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = scan_printouts(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r["printed_at"].isoformat() for r in got} == {"2020-01-02T03:04:05"}
+    assert sorted((r["sheet_id"], r["line_no"], r["line"]) for r in got) == [(s, k, f"{s}|{k}" if k % 7 else "") for s, n in ((1, 3000), (2, 1), (3, 500)) for k in range(1, n + 1)]
+
+
 def test_reload_tables_hold_keys_and_reference(spark, sf001):
     runs.workforce_reload(spark, sf001).collect()
     db = f"workforce_{input_tag(sf001)}"
