@@ -105,3 +105,18 @@ def test_band_edge_cases(staff, bands):
     assert got == {1: 4, 2: 1, 3: 1}
     outside = sorted(r.emp_name for r in workforce.staff_outside_bands(staff, bands).collect())
     assert outside == ["BOSS", "GHOST", "ND1", "SAME"]
+
+
+def test_bands_with_reversed_bounds_match_nothing(spark):
+    bands = spark.createDataFrame([(1, 0, 2_000_000_000), (2, 2_000_000_000, 0), (3, 5, 5), (4, None, 9)], PAY_BANDS)
+    staff = spark.createDataFrame([(k, "A", "CLERK", None, D, Decimal(pay), None, 1) for k, pay in enumerate((5, 7))], STAFF)
+    assert {tuple(r)[0]: tuple(r)[1] for r in workforce.headcount_by_grade(staff, bands).collect()} == {1: 2, 3: 1}
+    assert [tuple(r)[:2] for r in workforce.overlapping_bands(bands).collect()] == [(1, 3)]
+
+
+def test_retention_counts_customers_once_a_month(spark):
+    day = dt.date.fromisoformat
+    lines = [(1, "2020-01-05"), (1, "2020-01-20"), (1, "2021-02-01"), (2, "2020-01-31"), (3, "2020-02-01"), (3, None), (None, "2020-01-01")]
+    purchases = spark.createDataFrame([(c, 1, 1, 1, d and day(d), "delivered") for c, d in lines] + [(4, 1, 1, 1, D, "Delivered")], PURCHASES)
+    got = {tuple(r) for r in retail.customer_retention(purchases).collect()}
+    assert got == {(day("2020-01-01"), 0, 2, 1.0), (day("2020-01-01"), 13, 1, 0.5), (day("2020-02-01"), 0, 1, 1.0)}

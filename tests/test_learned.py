@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -47,3 +49,22 @@ def test_segments_are_nearest_centres(spark, sf001):
         assert d[row["segment"]] <= d.min() + 1e-9
     seg = runs.shopper_segments(spark, sf001)
     assert seg.count() == seg.select("customerID").distinct().count() == features.count()
+
+
+def test_backtest_equals_plain_lists(spark, sf0001):
+    days: dict[int, dict] = {}
+    for r in read_table(spark, sf0001, "purchases").collect():
+        if r["status"] == "delivered" and None not in (r["customerID"], r["productID"], r["orderDate"]):
+            days.setdefault(r["customerID"], {}).setdefault(r["orderDate"], set()).add(r["productID"])
+    had, wanted, buyers = {}, {}, Counter()
+    for customer, own in days.items():
+        last = max(own) if len(own) > 1 else None
+        had[customer] = set().union(*(products for day, products in own.items() if day != last))
+        wanted[customer] = own.get(last, set()) - had[customer]
+        buyers.update(had[customer])
+    ranked = sorted(buyers, key=lambda p: (-buyers[p], p))
+    tested = [c for c in wanted if wanted[c]]
+    hits = sum(bool(wanted[c] & set([p for p in ranked if p not in had[c]][:10])) for c in tested)
+    row = runs.recommendation_backtest(spark, sf0001).collect()
+    assert len(row) == 1 and (row[0]["customers"], row[0]["popular_hits"]) == (len(tested), hits)
+    assert 0 <= row[0]["learned_hits"] <= len(tested)

@@ -38,9 +38,9 @@ def _frame(spark, rows, parts):
 
 
 @SETTINGS
-@given(rows=ROWS, desc=st.booleans(), nulls_first=st.booleans(), parts=st.sampled_from([0, 1, 3]))
-def test_rank_within_matches_brute_force(spark, rows, desc, nulls_first, parts):
-    got = rank_within(_frame(spark, rows, parts), ["k"], "v", descending=desc, nulls_first=nulls_first)
+@given(rows=ROWS, desc=st.booleans(), nulls_first=st.booleans(), parts=st.sampled_from([0, 1, 3]), size=st.sampled_from([1, 3, 200_000]))
+def test_rank_within_matches_brute_force(spark, rows, desc, nulls_first, parts, size):
+    got = rank_within(_frame(spark, rows, parts), ["k"], "v", descending=desc, nulls_first=nulls_first, values_per_range=size)
     assert Counter((r.i, r["rank"]) for r in got.collect()) == _brute_rank(rows, desc, nulls_first, True)
 
 

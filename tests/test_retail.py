@@ -32,6 +32,7 @@ CASES = [
     ("top_products_per_customer", retail.TOP_PRODUCTS_PER_CUSTOMER_SQL),
     ("delivered_status_variants", retail.DELIVERED_STATUS_VARIANTS_SQL),
     ("shopper_status_normalised", retail.SHOPPER_STATUS_NORMALISED_SQL),
+    ("customer_retention", retail.CUSTOMER_RETENTION_SQL),
 ]
 
 
