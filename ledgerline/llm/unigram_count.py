@@ -9,8 +9,14 @@ The rules are those of the sentencepiece library's unigram model: a later
 candidate replaces the best one only with a higher score, candidates that
 start earlier come first, and a character that is no piece itself costs ten
 more than the rarest piece and counts as its UTF-8 bytes.  Scores are added
-exactly; the library adds them in single precision over the whole text, which
-can shift its choice between nearly equal splits in very long texts.
+exactly; the library adds them in single precision over the whole text, so its
+choice between nearly equal splits may differ in very long texts.
+
+A vocabulary made for merging has scores of -1,000,000,000 on runs of spaces,
+which aren't probabilities.  After one of them single precision has no digits
+left for other scores, and the library's splits become arbitrary.  Scores below
+``LEAST_SCORE`` are therefore raised to it; :func:`model_with_floor` gives the
+library the same vocabulary.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-UNKNOWN_COST = 10
+UNKNOWN_COST, LEAST_SCORE = 10, -40000.0
 #: Remembered words per worker, and the longest word that is remembered.
 CACHED_WORDS, CACHED_LENGTH = 1_000_000, 64
 SPACE = "▁"
@@ -33,6 +39,17 @@ _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
 
+def model_with_floor(path: str) -> bytes:
+    """A sentencepiece model file as a unigram model, its scores raised to ``LEAST_SCORE`` at least."""
+    proto = model_pb2.ModelProto()
+    with open(path, "rb") as model:
+        proto.ParseFromString(model.read())
+    proto.trainer_spec.model_type = model_pb2.TrainerSpec.UNIGRAM
+    for piece in proto.pieces:
+        piece.score = max(piece.score, LEAST_SCORE)
+    return proto.SerializeToString()
+
+
 class PieceCounter(dict):
     """Piece counts of words; a missing word is counted when it is asked for."""
 
@@ -90,8 +107,7 @@ class PieceCounter(dict):
 @lru_cache(2)
 def counter(path: str) -> PieceCounter:
     """The counter of a sentencepiece model file; its pieces and scores are used as a unigram vocabulary."""
-    with open(path, "rb") as model:
-        return PieceCounter(model.read())
+    return PieceCounter(model_with_floor(path))
 
 
 def token_count(text: Column, model: str) -> Column:

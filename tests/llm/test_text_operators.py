@@ -51,21 +51,19 @@ def test_byte_bpe_equals_the_library(spark):
     assert df.limit(0).select(byte_bpe.encode(F.col("text"), path)).collect() == []
 
 
-def test_unigram_counts_equal_the_library():
+def test_unigram_counts_equal_the_library(spark, sf0001, odd):
     import sentencepiece
-    from sentencepiece import sentencepiece_model_pb2 as model_pb2
-
-    proto = model_pb2.ModelProto()
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
-        proto.ParseFromString(model.read())
-    proto.trainer_spec.model_type = 1  # read the pieces as a unigram vocabulary
-    for piece in proto.pieces:
-        piece.score = max(piece.score, -40000)  # so that the library's single precision is exact
-    library = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
-    counter, rng = unigram_count.PieceCounter(proto.SerializeToString()), random.Random(2)
-    for _ in range(2000):
-        text = "".join(rng.choice("ab the  \n,.éß中𝔘") for _ in range(rng.randrange(30)))
-        assert counter.text(text) == len(library.encode(text))
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_proto=unigram_count.model_with_floor(path))
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["a", "b", "the", " ", "  ", "\n", ",.", "é", "ß", "中", "𝔘"]) for _ in range(rng.randrange(30))) for _ in range(2000)]
+    _, df = odd_docs(spark, texts)
+    for folder in (sf0001, odd):
+        df = df.select("doc_id", "text").union(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    got = df.select("text", unigram_count.token_count(F.col("text"), path).alias("n")).collect()
+    assert [row["n"] for row in got] == [len(library.encode(row["text"] or "")) for row in got]
+    assert df.limit(0).select(unigram_count.token_count(F.col("text"), path)).collect() == []
 
 
 def test_suffix_order_is_sorted():
