@@ -106,7 +106,7 @@ def rank_within(df: DataFrame, keys, value: str, descending: bool = True,
     cuts = counts.filter(F.col(value).isNotNull()).approxQuantile("_key", [i / ranges for i in range(1, ranges)], 1.0 / (4 * ranges))
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="_key", outputCol="_range").transform(counts)
-    ranged = ranged.withColumn("_range", F.when(F.col(value).isNull(), -1.0 if nulls_first else float(len(splits))).otherwise(F.col("_range")))
+    ranged = ranged.withColumn("_range", F.when(F.col(value).isNull(), -1 if nulls_first else len(splits)).otherwise(F.col("_range").cast("int")))
 
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     totals = ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_tot"))

@@ -42,9 +42,8 @@ def test_per_department_rank_has_no_unpartitioned_window(spark, sf001):
 
 def test_global_rank_gathers_only_range_totals(spark, sf001):
     text = _formatted(runs.tenure_rank(spark, sf001))
-    # Two single-partition steps, both over a handful of rows: the prefix sum
-    # over the per-range totals (grouped by range first) and the final sum of
-    # the NULL count's scalar subquery.  The rows themselves stay partitioned.
-    assert text.count("Arguments: SinglePartition") == 2
-    assert "hashpartitioning(_bucket" in text
+    # One single-partition step over a handful of rows: the prefix sum over the
+    # per-range totals (grouped by range first).  The rows themselves stay partitioned.
+    assert text.count("Arguments: SinglePartition") == 1
+    assert "hashpartitioning(_range" in text
     assert "EvalPython" not in text
