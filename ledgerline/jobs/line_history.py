@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.running import exact_median
 from ledgerline.plans import feed
 from ledgerline.sources.published import PublishedTable
 
@@ -68,6 +69,26 @@ def read_history(table: PublishedTable) -> DataFrame:
     return table.spark.read.schema(HISTORY).parquet(*folders.values())
 
 
+def status_moves(history: DataFrame) -> DataFrame:
+    """One row per change of an order line's status, with the hours that the earlier status lasted."""
+    in_turn = Window.partitionBy(*KEY).orderBy("valid_from")
+    rows = history.select(*KEY, "valid_from", "status", F.lag(F.struct("status")).over(in_turn).alias("before"))
+    begins = rows.where("before is null or not status <=> before.status")
+    stays = begins.select(*KEY, F.col("status").alias("to_status"), "valid_from", F.lag(F.struct("status", "valid_from")).over(in_turn).alias("before"))
+    # Times without a zone are subtracted as such: a change of clocks doesn't count.
+    seconds = (F.col("valid_from") - F.col("before.valid_from")).cast("interval second").cast("decimal(18,6)").cast("double")
+    return stays.where("before is not null").select(*KEY, F.col("before.status").alias("from_status"), "to_status", (seconds / 3600).alias("hours"))
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """How often order lines move from one status to another, how many lines do, and the median time it takes."""
+    moves, kind = status_moves(history), ["from_status", "to_status"]
+    per_line = moves.groupBy(*KEY, *kind).agg(F.count(F.lit(1)).alias("moves"))
+    counts = per_line.groupBy(*kind).agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("lines"))
+    medians = exact_median(moves, kind, "hours", "median_hours").select(F.struct(*kind).alias("_kind"), "median_hours")
+    return counts.join(medians, F.struct(*kind).eqNullSafe(F.col("_kind"))).drop("_kind")
+
+
 ORDER_LINE_HISTORY_SQL = f"""
 WITH p AS ({feed.ORDER_FEED_PARSE_SQL}), v AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY orderID, productID, received_at ORDER BY file_name DESC, line_no DESC) AS place
@@ -82,3 +103,16 @@ SELECT orderID, productID, received_at AS valid_from, LEAD(received_at) OVER (PA
        customerID, numberOfProduct, orderDate, status
 FROM c WHERE opens
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+WITH h AS ({ORDER_LINE_HISTORY_SQL}), c AS (
+  SELECT *, ROW_NUMBER() OVER w = 1 OR status IS DISTINCT FROM LAG(status) OVER w AS opens
+  FROM h WINDOW w AS (PARTITION BY orderID, productID ORDER BY valid_from)
+), m AS (
+  SELECT orderID, productID, LAG(status) OVER w AS from_status, status AS to_status, ROW_NUMBER() OVER w AS place,
+         (EPOCH_US(valid_from) - EPOCH_US(LAG(valid_from) OVER w)) / 3.6e9 AS hours
+  FROM c WHERE opens WINDOW w AS (PARTITION BY orderID, productID ORDER BY valid_from)
+)
+SELECT from_status, to_status, COUNT(*) AS moves, COUNT(DISTINCT (orderID, productID)) AS lines, MEDIAN(hours) AS median_hours
+FROM m WHERE place > 1 GROUP BY ALL
+"""

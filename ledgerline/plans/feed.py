@@ -141,6 +141,16 @@ def daily_units(deduped: DataFrame, lateness_days: int = 7) -> DataFrame:
                  F.count(F.when(~ok, F.lit(1))).alias("late_lines")))
 
 
+def units_by_arrival_day(deduped: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """Delivered units and lines that arrived on each day, on time and late; each distinct line counts at its first arrival."""
+    rows = deduped.filter((F.col("status") == "delivered") & F.col("orderDate").isNotNull())
+    ok = on_time("first_received_at", "orderDate", lateness_days)
+    sides = (("on_time", ok), ("late", ~ok))
+    return rows.groupBy(F.to_date("first_received_at").alias("arrival_day")).agg(
+        *[F.sum(F.when(side, F.col("numberOfProduct"))).cast("bigint").alias(f"{name}_units") for name, side in sides],
+        *[F.count(F.when(side, F.lit(1))).alias(f"{name}_lines") for name, side in sides])
+
+
 def reconcile_units(loaded: DataFrame, purchases: DataFrame) -> DataFrame:
     """Delivered units per order day in the loaded feed and in purchases, and how far they are apart.
 
@@ -254,6 +264,18 @@ SELECT orderDate, CAST(SUM(numberOfProduct) FILTER (WHERE ok) AS BIGINT) AS unit
 FROM k GROUP BY orderDate
 """
 
+UNITS_BY_ARRIVAL_DAY_SQL = f"""
+WITH d AS ({ORDER_FEED_DEDUPE_SQL}), k AS (
+  SELECT *, first_received_at < CAST(orderDate + INTERVAL 8 DAY AS TIMESTAMP) AS ok
+  FROM d WHERE status = 'delivered' AND orderDate IS NOT NULL
+)
+SELECT CAST(first_received_at AS DATE) AS arrival_day,
+       CAST(SUM(numberOfProduct) FILTER (WHERE ok) AS BIGINT) AS on_time_units,
+       CAST(SUM(numberOfProduct) FILTER (WHERE NOT ok) AS BIGINT) AS late_units,
+       COUNT(*) FILTER (WHERE ok) AS on_time_lines, COUNT(*) FILTER (WHERE NOT ok) AS late_lines
+FROM k GROUP BY ALL
+"""
+
 ORDER_FEED_STREAM_TOTALS_SQL = f"""
 WITH m AS ({ORDER_FEED_MERGE_SQL})
 SELECT customerID, productID, CAST(SUM(numberOfProduct) AS BIGINT) AS sum_num

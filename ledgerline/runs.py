@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.jobs import favorites, feed_load, line_history, report, workforce_load
-from ledgerline.plans import feed, learned, retail, roster, workforce
+from ledgerline.jobs import favorites, feed_load, line_history, order_repair, report, sales, stock, workforce_load
+from ledgerline.plans import feed, forecast, learned, retail, roster, workforce
 from ledgerline.session import input_tag, work_folder
 from ledgerline.sources.published import PublishedTable
 from ledgerline.sources.tables import read_table, table_path
@@ -199,6 +199,11 @@ def feed_purchase_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed.reconcile_units(order_feed_load(spark, folder), *_t(spark, folder, "purchases"))
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's delivered units in the last month, and forecasts of that month and the next."""
+    return forecast.demand_forecast(*_t(spark, folder, "purchases"))
+
+
 def shopper_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer with delivered lines, its segment and the features that placed it there."""
     return learned.shopper_segments(*_t(spark, folder, "purchases", "catalog"), k=4)
@@ -373,6 +378,11 @@ def order_feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
     return feed.file_summary(*_t(spark, folder, "order_feed"))
 
 
+def order_feed_daily_units_by_arrival_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered units and lines per day of arrival, on time and late."""
+    return feed.units_by_arrival_day(order_feed_dedupe(spark, folder))
+
+
 # Roster printouts -----------------------------------------------------------
 
 def roster_staff_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,6 +468,29 @@ def order_line_history(spark: SparkSession, folder: str) -> DataFrame:
     return line_history.read_history(table)
 
 
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often order lines move from one status to another, and the median hours it takes."""
+    return line_history.status_transitions(order_line_history(spark, folder))
+
+
+def order_lines_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with one spelling per status, gaps filled from the same order and copies folded."""
+    table = PublishedTable(spark, _job_folder(spark, "order_lines_repair", folder))
+    return order_repair.repair_job(*_t(spark, folder, "purchases"), table)
+
+
+def sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered units, buyers and spend per month and product, with subtotals."""
+    table = PublishedTable(spark, _job_folder(spark, "sales_report", folder))
+    return sales.sales_job(*_t(spark, folder, "purchases", "catalog"), table)
+
+
+def stock_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending order lines with the units that the stock in the catalog covers, oldest lines first."""
+    table = PublishedTable(spark, _job_folder(spark, "stock_allocation", folder))
+    return stock.allocation_job(*_t(spark, folder, "purchases", "catalog"), table)
+
+
 def workforce_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Drop, create and load department, employees and salary_grade; return the counts."""
     base = _job_folder(spark, "workforce_reload", folder)
