@@ -8,7 +8,13 @@ every block whether it belongs to the article.
 
 ``train`` fits the network on pages that are put together from the words of a
 bounded sample of pages and from common page parts, so each block's label is
-known.  It has a fixed seed: the same sample gives the same network.
+known.  Of a sampled page it reads ``SAMPLE_CHARS`` characters, of a block
+``SAMPLE_BLOCK_CHARS``; extraction reads whole pages.  It has a fixed seed: the
+same sample gives the same network.
+
+Pages with similar numbers of blocks are read side by side, at most
+``GROUP_BLOCKS`` blocks at a time unless one page has more.  Time and memory
+grow with a page's length, however deep its tags are nested or left open.
 
 Null and empty pages have no blocks and an empty text.  Unfinished tags at the
 end of a cut page are dropped, and so are scripts, styles, drawings and
@@ -18,6 +24,8 @@ comments.  A self-closed ``<svg/>`` is an empty element.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -31,7 +39,8 @@ from ledgerline.llm.words import mix, owned_words
 
 TAG_TERMS, WORD_TERMS, HIDDEN = 128, 32, 16
 SAMPLE_PAGES, TRAINING_PAGES, EPOCHS = 200, 600, 12
-CHUNK_PAGES, CHUNK_CHARS = 128, 2_000_000
+SAMPLE_CHARS, SAMPLE_BLOCK_CHARS = 20_000, 400
+CHUNK_PAGES, CHUNK_CHARS, GROUP_BLOCKS = 128, 2_000_000, 16_384
 
 BLOCK_TAGS = frozenset("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -48,29 +57,38 @@ OTHER_PARTS = (
 
 @dataclass
 class Block:
-    """A run of text between block-level tags."""
+    """A run of text between block-level tags; ``terms`` has a bit for each term of the tags around it."""
 
     text: str
-    path: tuple[str, ...]
+    terms: int
     linked: int
 
 
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order."""
-    found, path, text, linked, last = [], [], [], 0, 0
+    found, text, linked, last = [], [], 0, 0
+    path: list[tuple[str, int]] = []  # open tags, each with the terms of all tags down to it
+    frames: list[int] = []  # where in the path block-level tags stand
+    opened: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            found.append(Block(joined, tuple(tag for _, tag in path), linked))
+            found.append(Block(joined, path[-1][1] if path else 0, linked))
         text.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        while len(path) > depth:
+            opened[path.pop()[0]] -= 1
+        while frames and frames[-1] >= depth:
+            frames.pop()
+
     for tag in _TAG.finditer(html):
         if tag.start() > last:
             text.append(piece := html[last : tag.start()])
-            linked += len(piece) if any(name == "a" for name, _ in path) else 0
+            linked += len(piece) if opened["a"] else 0
         last = tag.end()
         name = (tag[3] or "").lower()
         if not name:
@@ -80,31 +98,28 @@ def blocks(html: str) -> list[Block]:
         elif name == "br":
             text.append(" ")
         if tag[2]:
-            for k in range(len(path) - 1, -1, -1):
-                if path[k][0] == name:
-                    del path[k:]
-                    break
+            if opened[name]:
+                leave(next(k for k in range(len(path) - 1, -1, -1) if path[k][0] == name))
         elif name not in VOID_TAGS:
             # A new block ends an open paragraph, a new item an open item.
-            for k in range(len(path) - 1, -1, -1):
-                if path[k][0] == "p" and name in BLOCK_TAGS or path[k][0] == name == "li":
-                    del path[k:]
-                    break
-                if path[k][0] in BLOCK_TAGS:
-                    break
-            path.append((name, name + tag[4]))
+            around = path[frames[-1]][0] if frames else ""
+            if around == "p" and name in BLOCK_TAGS or around == name == "li":
+                leave(frames[-1])
+            if name in BLOCK_TAGS:
+                frames.append(len(path))
+            path.append((name, (path[-1][1] if path else 0) | _tag_terms(name, " ".join(_NAMES.findall(tag[4])))))
+            opened[name] += 1
     text.append(html[last:])
     close()
     return found
 
 
-@lru_cache(100_000)
-def _tag_terms(tag: str) -> tuple[int, ...]:
-    """Hashed terms of a tag: its name and the words of its class, id, role and itemprop."""
-    names = " ".join(_NAMES.findall(tag))
-    terms = {tag.split()[0].lower(), *("." + word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))}
+@lru_cache(20_000)
+def _tag_terms(name: str, names: str) -> int:
+    """A bit for each hashed term of a tag: its name and the words of its class, id, role and itemprop."""
+    terms = {name, *("." + word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names))}
     codes = np.array([int.from_bytes(term.encode()[:8].ljust(8), "little") + len(term) for term in terms], np.uint64)
-    return tuple(int(code) for code in mix(codes) % np.uint64(TAG_TERMS))
+    return sum({1 << int(code) for code in mix(codes) % np.uint64(TAG_TERMS)})
 
 
 def features(page: list[Block]) -> np.ndarray:
@@ -113,9 +128,9 @@ def features(page: list[Block]) -> np.ndarray:
     hashes, counts = owned_words([block.text.encode("utf-8", "replace") for block in page])
     np.add.at(rows, (np.repeat(np.arange(len(page)), counts), TAG_TERMS + (hashes % np.uint64(WORD_TERMS)).astype(np.int64)), 1)
     rows[:, TAG_TERMS:-3] /= np.maximum(counts, 1)[:, None]
+    terms = np.frombuffer(b"".join(block.terms.to_bytes(TAG_TERMS // 8, "little") for block in page), np.uint8)
+    rows[:, :TAG_TERMS] = np.unpackbits(terms.reshape(len(page), -1), axis=1, bitorder="little")
     for row, block in zip(rows, page):
-        for tag in block.path:
-            row[list(_tag_terms(tag))] = 1
         row[-3:] = np.log1p(len(block.text)) / 8, min(1, block.linked / len(block.text)), block.text[-1] in ".!?"
     return rows
 
@@ -136,8 +151,8 @@ class Network:
             weights[f"{way}_bias"][HIDDEN : 2 * HIDDEN] = 1
         return cls(weights)
 
-    def _run(self, way: str, x: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, list]:
-        """States over time; where no block is ``there``, the state stays."""
+    def _run(self, way: str, x: np.ndarray, there: np.ndarray, keep_steps: bool = True) -> tuple[np.ndarray, list]:
+        """States over time, and what gradients need of each step; where no block is ``there``, the state stays."""
         w, steps = self.weights, []
         gates_in = x @ w[f"{way}_in"] + w[f"{way}_bias"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -147,7 +162,8 @@ class Network:
             i, f, o = (1 / (1 + np.exp(-z[:, k * HIDDEN : (k + 1) * HIDDEN])) for k in range(3))
             g, m = np.tanh(z[:, 3 * HIDDEN :]), there[t][:, None]
             new = f * c + i * g
-            steps.append((t, i, f, o, g, c, np.tanh(new), h, m))
+            if keep_steps:
+                steps.append((t, i, f, o, g, c, np.tanh(new), h, m))
             c, h = np.where(m, new, c), np.where(m, o * np.tanh(new), h)
             states[t] = h
         return states, steps
@@ -155,7 +171,7 @@ class Network:
     def scores(self, pages: list[np.ndarray]) -> list[np.ndarray]:
         """For each page the chance of every block to be article text."""
         x, there = _padded(pages)
-        both = np.concatenate([self._run(way, x, there)[0] for way in ("ahead", "back")], 2)
+        both = np.concatenate([self._run(way, x, there, keep_steps=False)[0] for way in ("ahead", "back")], 2)
         out = 1 / (1 + np.exp(-(both @ self.weights["out"] + self.weights["bias"])[..., 0]))
         return [out[: len(page), k] for k, page in enumerate(pages)]
 
@@ -227,8 +243,8 @@ def made_page(rng: np.random.Generator, texts: list[str]) -> tuple[list[Block],
 
 def train(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES) -> Network:
     """Fit a network for ``pages``; the words come from the ``sample`` pages of lowest hash."""
-    rows = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("order"), F.substring(html, 1, 20_000).alias("html")).orderBy("order", "html").limit(sample).collect()
-    texts = [part for row in rows for block in blocks(row["html"]) if (part := block.text[:400].strip().replace("<", " ").replace("&", " ").strip())] or ["x"]
+    rows = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("order"), F.substring(html, 1, SAMPLE_CHARS).alias("html")).orderBy("order", "html").limit(sample).collect()
+    texts = [part for row in rows for block in blocks(row["html"]) if (part := block.text[:SAMPLE_BLOCK_CHARS].strip().replace("<", " ").replace("&", " ").strip())] or ["x"]
     rng = np.random.default_rng(3)
     network = Network.fresh(rng)
     made = [made_page(rng, texts) for _ in range(TRAINING_PAGES)]
@@ -245,13 +261,24 @@ def train(pages: DataFrame, html: str = "html", sample: int = SAMPLE_PAGES) -> N
     return network
 
 
+def _groups(sizes: list[int]) -> Iterator[list[int]]:
+    """Numbers of the pages to read side by side, longest first; pages without blocks are left out."""
+    group: list[int] = []
+    for k in sorted((k for k, size in enumerate(sizes) if size), key=lambda k: -sizes[k]):
+        if group and (len(group) + 1) * sizes[group[0]] > GROUP_BLOCKS:
+            yield group
+            group = []
+        group.append(k)
+    if group:
+        yield group
+
+
 def main_texts(pages: list[str], network: Network) -> list[str]:
     """The article text of each page: its blocks, two line ends between them."""
     found = [blocks(page) for page in pages]
-    full = [k for k, page in enumerate(found) if page]
     texts = [""] * len(pages)
-    if full:
-        for k, scores in zip(full, network.scores([features(found[k]) for k in full])):
+    for group in _groups([len(page) for page in found]):
+        for k, scores in zip(group, network.scores([features(found[k]) for k in group])):
             texts[k] = "\n\n".join(block.text for block, score in zip(found[k], scores) if score >= 0.5)
     return texts
 

@@ -41,6 +41,24 @@ def test_icons_take_no_text_with_them():
             assert [block.text for block in html_blocks.blocks(icon + article + after)] == [TEXT.strip()]
 
 
+def test_tags_left_open_cost_no_more_than_closed_ones():
+    page = html_blocks.blocks("<b class=x>" * 30_000 + "<p>y</i></p>" * 30_000)  # minutes, if each block looked at all open tags
+    assert len(page) == 30_000 and html_blocks.features(page[-2:]).shape[0] == 2
+    # A new paragraph or item ends the one before, with the tags open in it.
+    marks = [block.terms for block in html_blocks.blocks("<ul><li><b class=side>one<li>two<li><p class=side>three<div>four")]
+    assert marks[0] != marks[1] == html_blocks.blocks("<ul><li>two")[0].terms and marks[3] == html_blocks.blocks("<ul><li><div>four")[0].terms
+
+
+def test_a_long_page_is_read_apart_from_short_ones():
+    sizes = [3, 0, html_blocks.GROUP_BLOCKS * 2, 5, 1, *[40] * 1000]
+    groups = list(html_blocks._groups(sizes))
+    assert sorted(k for group in groups for k in group) == [k for k, size in enumerate(sizes) if size]
+    assert groups[0] == [2] and all(len(group) * max(sizes[k] for k in group) <= html_blocks.GROUP_BLOCKS for group in groups[1:])
+    network = html_blocks.Network.fresh(np.random.default_rng(2))
+    pages = [f"<p>{TEXT}</p>" * n for n in (1, 7, 0, 3)]
+    assert html_blocks.main_texts(pages, network) == [html_blocks.main_texts([page], network)[0] for page in pages]
+
+
 def test_archives_round_trip(spark, pages, tmp_path):
     warc.register(spark)
     folder = f"file://{tmp_path}/archives"
