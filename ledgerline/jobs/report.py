@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans import retail
-from ledgerline.sources.delimited import scan_tsv, sink_single_file
+from ledgerline.sources.delimited import scan_report, scan_tsv, sink_single_file
 from ledgerline.sources.tables import CATALOG, PURCHASES, SHOPPERS
 
 REPORT_FILE = "favorite_product.tsv"
@@ -54,4 +54,4 @@ def favorite_report_job(spark: SparkSession, shoppers_path: str, catalog_path: s
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a published report file back with its declared schema."""
-    return scan_tsv(spark, path, REPORT, multiLine="true")
+    return scan_report(spark, path, REPORT)

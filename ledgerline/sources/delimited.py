@@ -4,12 +4,13 @@ Readers always take a declared schema (no inference pass over the data) and
 read permissively: a cell that does not fit its type becomes NULL, a short
 row is padded with NULLs and extra cells are dropped.  Writers produce
 headerless text where NULL is an empty field and an empty string is ``""``;
-surrounding spaces are kept, so a value read back equals the value written
-(except the empty string, which Spark's CSV reader returns as NULL).
+surrounding spaces are kept.  ``scan_report`` reads both back as they were.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,6 +28,12 @@ def scan_tsv(spark: SparkSession, path: str, schema: T.StructType, **options) ->
     return reader.csv(path)
 
 
+def scan_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a file that this module wrote: an empty field is NULL, ``""`` an empty string."""
+    # The reader puts its NULL mark into empty fields only; the default mark would also match "".
+    return scan_tsv(spark, path, schema, multiLine="true", nullValue="\0")
+
+
 def scan_padded_text(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read pipe-delimited printouts with a header line; cells trimmed, blanks NULL.
 
@@ -43,46 +50,43 @@ def sink_tsv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(sep="\t", header="false", **_WRITE_OPTIONS).csv(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, jpath
-
-
 def sink_single_file(df: DataFrame, folder: str, file_name: str, order_by) -> str:
-    """Write ``df`` sorted by ``order_by`` as one headerless TSV file ``folder/file_name``.
-
-    The sort is a distributed range sort, so partition i holds the i-th
-    range of the order.  On a file system that can concatenate files in
-    place (HDFS), every range is written by its own task and the parts are
-    joined by a metadata-only ``concat``; elsewhere the sorted ranges are
-    streamed in order through one writer task, which a single plain file
-    requires.  ``folder`` is rewritten on every run (Spark's overwrite) and
-    the result is renamed to the fixed name.  Returns the file's path.
+    """Write ``df`` sorted by ``order_by`` as one headerless TSV file ``folder/file_name``; returns its path.
+
+    Many tasks each sort and write one range of the order, and the ranges'
+    files are then joined in that order.  Where the file system can join files
+    in place no data moves; elsewhere their bytes are copied through a small
+    buffer, as one plain file has one writer.  The finished file takes the place
+    of the earlier one, which stays readable until then.
     """
     spark = df.sparkSession
-    jvm, fs, root = _hadoop_fs(spark, folder)
-    can_concat = fs.getScheme() == "hdfs"
-    ordered = df.orderBy(*order_by)
-    sink_tsv(ordered if can_concat else ordered.coalesce(1), folder)
-    parts = sorted((s.getPath() for s in fs.listStatus(root) if s.getPath().getName().startswith("part-")),
-                   key=lambda p: p.getName())
-    target = jvm.org.apache.hadoop.fs.Path(root, file_name)
-    if not parts:
-        fs.create(target, True).close()
-        return target.toString()
-    if len(parts) > 1:
-        if not can_concat:
-            raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-        fs.concat(parts[0], _path_array(spark, parts[1:]))
-    if not fs.rename(parts[0], target):
-        raise RuntimeError(f"could not rename {parts[0]} to {target}")
-    return target.toString()
-
-
-def _path_array(spark: SparkSession, paths):
-    arr = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(paths))
-    for i, p in enumerate(paths):
-        arr[i] = p
-    return arr
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    path = lambda *parts: hadoop.fs.Path("/".join(parts))
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    draft, target = f"{folder}/.draft-{uuid.uuid4().hex}", path(folder, file_name)
+    sink_tsv(df.orderBy(*order_by), draft)
+    parts = sorted(name for f in files.listStatus(path(draft)) if (name := f.getPath().getName()).startswith("part-"))
+    joined = path(draft, "joined")
+    out = files.create(joined)
+    try:
+        if not files.hasPathCapability(joined, "fs.capability.paths.concat"):
+            for part in parts:
+                source = files.open(path(draft, part))
+                try:
+                    hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+                finally:
+                    source.close()
+            parts = []
+    finally:
+        out.close()
+    if parts:
+        array = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+        for i, part in enumerate(parts):
+            array[i] = path(draft, part)
+        files.concat(joined, array)
+    context = hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop.fs, "Options$Rename"), 1)
+    options[0] = getattr(hadoop.fs, "Options$Rename").OVERWRITE
+    context.rename(files.makeQualified(joined), files.makeQualified(target), options)
+    files.delete(path(draft), True)
+    return files.makeQualified(target).toString()

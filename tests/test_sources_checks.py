@@ -15,6 +15,7 @@ from ledgerline.functions.cells import classify_cell, split_trim
 from ledgerline.operators.checks import (check_foreign_key, check_not_null, check_primary_key,
                                          check_type_bounds, duplicate_rows)
 from ledgerline.sources.catalog import create_table, drop_table, insert_rows, scan_table
+from ledgerline.sources import delimited
 from ledgerline.sources.delimited import scan_padded_text, scan_tsv, sink_tsv
 from ledgerline.sources.tables import PURCHASES, read_table
 
@@ -96,3 +97,20 @@ def test_catalog_create_load_drop_repeats(spark, sf0001):
     insert_rows(purchases.filter(F.col("status").isNotNull() & (F.length("status") <= 20)), f"{db}.orders")
     assert scan_table(spark, f"{db}.orders").count() > 1
     drop_table(spark, f"{db}.orders")
+
+
+def test_single_file_keeps_order_and_odd_text(spark, tmp_path):
+    texts = ["", None, " a ", 'say "x"', "tab\there", "line\nend", "\\", "\\\"", "é", "''"]
+    rows = [(k, texts[k % len(texts)], None if k % 7 else "") for k in range(4000)]
+    df = spark.createDataFrame(rows, "customerID bigint, customerName string, productName string").repartition(6)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # several sorted ranges, so several files to join
+    try:
+        for part in (df, df.where("customerID < 3000"), df.limit(0)):
+            path = delimited.sink_single_file(part, str(tmp_path), "report.tsv", ["customerID"])
+            read = delimited.scan_report(spark, path, part.schema).collect()
+            assert [tuple(r) for r in read] == rows[: len(read)] and len(read) == part.count()
+            assert [f.name for f in tmp_path.iterdir() if not f.name.endswith(".crc")] == ["report.tsv"]
+    finally:
+        spark.conf.set(name, before)
