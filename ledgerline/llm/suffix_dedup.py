@@ -4,9 +4,9 @@ A window is a run of ``length`` bytes.  Its mark is the least hash of the
 16-byte strings in it, so equal windows have equal marks wherever they stand.
 Neighbouring windows of one mark form a segment.  Segments whose mark occurs in
 a single document are left alone; the others are dealt to shards by mark.
-There, the distinct segments are joined and their suffixes sorted by induced
-sorting; common prefixes of neighbours, put back in text order, show which
-windows are equal and which document is the first to hold each.
+There, the distinct segments whose mark others have are joined and their
+suffixes sorted; common prefixes of neighbours, put back in text order, show
+which windows are equal and which document is the first to hold each.
 
 Texts are dealt once to groups, and that exchange serves all three passes over
 them.  Documents whose whole text an earlier one has are settled beforehand.
@@ -25,112 +25,39 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import mix
 
 LENGTH, GRAM = 50, 16
-GROUP_BYTES, PIECE_BYTES = 4_000_000, 500_000
-#: Most different names for which the sorting of substrings recurses; beyond it, their order is settled by doubling.
-RECURSED = 4096
+#: Text to a shard of marks, text marked at once, and segments sorted at once.
+SHARD_BYTES, PIECE_BYTES, BLOCK_BYTES = 4_000_000, 500_000, 1_000_000
+#: Text to a group.  Every group sends a row to every shard, so groups grow first, up to the larger size.
+GROUP_BYTES, GROUPS = (4_000_000, 16_000_000), 64
 
 
 # Suffix sorting -------------------------------------------------------------
 
-def _induce(text: np.ndarray, small: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
-    """Order all suffixes, given some that are leftmost smaller in the order in which they should stand."""
-    counts = np.bincount(text, minlength=size)
-    ends = np.cumsum(counts)
-    heads, order = ends - counts, np.full(len(text), -1, np.int64)
-    used = np.flatnonzero(counts).tolist()
-    chars = text[first]
-    many = np.bincount(chars, minlength=size)
-    first = first[np.argsort(chars, kind="stable")]
-    lows = ends - many
-    order[np.arange(len(first)) + np.repeat(lows - np.cumsum(many) + many, many)] = first
-
-    def place(found: np.ndarray, free: np.ndarray, step: int) -> None:
-        signs = text[found]
-        by_sign = np.argsort(signs, kind="stable")
-        signs, found = signs[by_sign], found[by_sign]
-        new = np.flatnonzero(np.append(True, signs[1:] != signs[:-1]))
-        sizes = np.diff(np.append(new, len(signs)))
-        order[np.repeat(free[signs[new]], sizes) + step * (np.arange(len(signs)) - np.repeat(new, sizes))] = found
-        free[signs[new]] += step * sizes
-
-    free = heads.copy()
-    for c in used:  # larger suffixes, from the front: those found in c itself follow in waves
-        a = heads[c]
-        while a < free[c]:
-            wave, a = order[a : free[c]], free[c]
-            wave = wave[wave > 0] - 1
-            wave = wave[~small[wave]]
-            if len(wave):
-                place(wave, free, 1)
-        wave = order[lows[c] : ends[c]]
-        wave = wave[wave > 0] - 1
-        wave = wave[~small[wave]]
-        if len(wave):
-            place(wave, free, 1)
-    large = free.copy()
-    free = ends - 1
-    for c in reversed(used):  # smaller suffixes, from the back
-        a = ends[c] - 1
-        while a > free[c]:
-            wave, a = order[free[c] + 1 : a + 1][::-1], free[c]
-            wave = wave[wave > 0] - 1
-            wave = wave[small[wave]]
-            if len(wave):
-                place(wave, free, -1)
-        wave = order[heads[c] : large[c]][::-1]
-        wave = wave[wave > 0] - 1
-        wave = wave[small[wave]]
-        if len(wave):
-            place(wave, free, -1)
-    return order
-
-
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes, sorted by at least their first ``depth`` signs.
+    """Starts of all suffixes, sorted by at least their first ``depth`` bytes; beyond the end count zeros.
 
-    ``text`` holds small whole numbers and must end with its only 0.
+    Suffixes are ranked by their first few bytes, then by twice as many in each
+    turn: the ranks of a suffix and of the one that starts where it was cut.
+    A key and its place are sorted as one number where they fit in 63 bits.
     """
-    n, size = len(text), int(text.max()) + 1
-    if n < 3:
-        return np.arange(n)[::-1]
-    differs = np.append(text[1:] != text[:-1], True)
-    after = np.minimum.accumulate(np.where(differs, np.arange(n), n)[::-1])[::-1]  # the last sign of each run
-    small = np.append(text[:-1] < text[np.minimum(after[:-1] + 1, n - 1)], True)
-    first = np.flatnonzero(small[1:] & ~small[:-1]) + 1
-    if len(first) > 1:
-        order = _induce(text, small, first, size)
-        marked = np.zeros(n, bool)
-        marked[first] = True
-        order = order[marked[order]]
-        # Name the substrings from one leftmost smaller sign to the next, that one included.
-        stops = np.append(first[1:] + 1, n)
-        sizes = stops - first
-        place = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        signs = text[place + np.repeat(first, sizes)].astype(np.uint64)
-        hashes = np.add.reduceat(mix(signs + (place.astype(np.uint64) << np.uint64(32))), np.cumsum(sizes) - sizes)
-        at = np.empty(n, np.int64)
-        at[first] = np.arange(len(first))
-        ranked = at[order]
-        names = np.empty(len(first), np.int64)
-        names[ranked] = np.append(0, np.cumsum(hashes[ranked][1:] != hashes[ranked][:-1]))
-        if names.max() + 1 < len(first):
-            ranked = suffix_order(names, depth) if names.max() < RECURSED else _doubled(names, depth)
-        first = first[ranked]
-    return _induce(text, small, first, size)
-
-
-def _doubled(names: np.ndarray, depth: int) -> np.ndarray:
-    """Order suffixes by their first ``depth`` names, comparing twice as many in each turn."""
-    reach = 1
+    n, bits = len(text), len(text).bit_length()
+    reach = max(1, (63 - bits) // 8)
+    keys = (_loads(np.append(text.astype(np.uint8), np.zeros(7, np.uint8))).byteswap() >> np.uint64(64 - 8 * reach)).astype(np.int64)
     while True:
-        pair = names * (names.max() + 2) + np.append(names[reach:] + 1, np.zeros(min(reach, len(names)), np.int64))[: len(names)]
-        order = np.argsort(pair, kind="stable")
-        reach *= 2
-        ranks = np.append(0, np.cumsum(pair[order][1:] != pair[order][:-1]))
-        names = np.empty_like(names)
-        names[order] = ranks
-        if reach >= depth or ranks[-1] + 1 == len(names):
+        if int(keys.max()).bit_length() + bits <= 63:
+            ordered = np.sort(keys << bits | np.arange(n))
+            order, ordered = ordered & ((1 << bits) - 1), ordered >> bits
+        else:
+            order = np.argsort(keys)
+            ordered = keys[order]
+        ranks = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+        if reach >= min(depth, n) or ranks[-1] == n:
             return order
+        keys[order] = ranks
+        after = keys[reach:].copy()
+        keys *= ranks[-1] + 1
+        keys[:-reach] += after
+        reach *= 2
 
 
 # Windows and segments --------------------------------------------------------
@@ -179,9 +106,11 @@ def _marked(held: list[tuple[int, int, bytes]], length: int) -> tuple[np.ndarray
     return text[owner[first]], first + offset[owner[first]], last - first + length - 1, marks[first], data, first
 
 
-def repeated_spans(parts: list[bytes], documents: np.ndarray, part: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_spans(parts: list[bytes], marks: np.ndarray, documents: np.ndarray, part: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of occurrences (document, part: a number in ``parts``) the bytes that a smaller document has, too.
 
+    Parts that share a window have equal ``marks``, so a part whose mark no
+    other has isn't sorted.  The others are, in blocks of whole marks.
     Returns occurrence, first byte and end.
     """
     least = np.full(len(parts), np.iinfo(np.int64).max)
@@ -189,36 +118,45 @@ def repeated_spans(parts: list[bytes], documents: np.ndarray, part: np.ndarray,
     later = np.flatnonzero(documents > least[part])
     sizes = np.array([len(p) for p in parts])
     found = [(later, np.zeros(len(later), np.int64), sizes[part[later]])]
-    data = np.frombuffer(b"\0".join([*parts, b"\0" * 8]), np.uint8)
-    starts = np.cumsum(sizes + 1) - sizes - 1
-    text = data.astype(np.int64) + 2
-    text[starts[1:] - 1] = 1
-    text = np.append(text[: int(sizes.sum()) + len(parts) - 1], (1, 0))
-    owner = np.repeat(np.arange(len(parts)), sizes + 1)
-    order = suffix_order(text, length)
-    order = order[order < len(owner)]
+    firsts = np.flatnonzero(documents == least[part])
+    firsts = firsts[np.argsort(part[firsts], kind="stable")]
+    many = np.bincount(part[firsts], minlength=len(parts))
+
+    order = np.argsort(marks, kind="stable")
+    heads = np.flatnonzero(np.append(True, marks[order][1:] != marks[order][:-1]))
+    alike = np.diff(np.append(heads, len(order)))
+    block = np.repeat(np.cumsum(np.add.reduceat(sizes[order], heads)) // BLOCK_BYTES, alike)
+    shared = np.repeat(alike > 1, alike)
+    order, block = order[shared], block[shared]
+    for own in np.split(order, np.flatnonzero(np.diff(block)) + 1) if len(order) else []:
+        which, begin, end = _earlier([parts[k] for k in own.tolist()], least[own], length)
+        which = own[which]
+        each = many[which]
+        at = firsts[np.arange(int(each.sum())) + np.repeat((np.cumsum(many) - many)[which] - np.cumsum(each) + each, each)]
+        found.append((at, np.repeat(begin, each), np.repeat(end, each)))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _earlier(parts: list[bytes], least: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Part, first byte and end of the runs of windows that another part with a smaller ``least`` has."""
+    sizes = np.array([len(p) for p in parts])
+    data, starts = np.frombuffer(b"".join(parts), np.uint8), np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    order = suffix_order(data, length)
     order = order[order + length <= (starts + sizes)[owner[order]]]
     loads, equal = _loads(data), np.ones(max(0, len(order) - 1), bool)
     for k in (*range(0, length - 7, 8), length - 8):
         own = loads[order + k]
         equal &= own[1:] == own[:-1]
-    # Common prefixes in text order, cut at a window's length: which group of equal windows starts where.
-    heads = np.flatnonzero(np.append(True, ~equal))[: len(order)]
-    group = np.minimum.reduceat(least[owner[order]], heads) if len(order) else order
+    # Common prefixes of neighbours, cut at a window's length, show which windows are equal.
+    heads = np.flatnonzero(np.append(True, ~equal))
+    group = np.minimum.reduceat(least[owner[order]], heads)
     earlier = np.zeros(len(owner), bool)
     earlier[order] = np.repeat(group, np.diff(np.append(heads, len(order)))) < least[owner[order]]
     hit = np.flatnonzero(earlier)
-    if len(hit):
-        cut = np.append(True, (hit[1:] > hit[:-1] + length) | (owner[hit[1:]] != owner[hit[:-1]]))
-        begin, end = hit[cut], hit[np.append(cut[1:], True)] + length
-        own = owner[begin]
-        firsts = np.flatnonzero(documents == least[part])
-        firsts = firsts[np.argsort(part[firsts], kind="stable")]
-        many = np.bincount(part[firsts], minlength=len(parts))
-        each = many[own]
-        which = firsts[np.arange(int(each.sum())) + np.repeat((np.cumsum(many) - many)[own] - np.cumsum(each) + each, each)]
-        found.append((which, np.repeat(begin - starts[own], each), np.repeat(end - starts[own], each)))
-    return tuple(np.concatenate(x) for x in zip(*found))
+    first = np.append(True, (hit[1:] > hit[:-1] + length) | (owner[hit[1:]] != owner[hit[:-1]]))[: len(hit)]
+    begin, end = hit[first], hit[np.append(first[1:], True)[: len(hit)]] + length
+    return owner[begin], begin - starts[owner[begin]], end - starts[owner[begin]]
 
 
 # The distributed job ----------------------------------------------------------
@@ -255,7 +193,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = texts.withColumn("row", F.unhex(F.md5(F.concat(F.col("place").cast("string").cast("binary"), F.lit(b"|"), "same"))))
     rows = texts.select("doc_id", "place", "row", "same", F.length("data").cast("bigint").alias("n_bytes"), F.when(F.length("data") < length, F.sha2("data", 256)).alias("short")).checkpoint()
     total = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    groups = max(1, -(-total // GROUP_BYTES))
+    shards = max(1, -(-total // SHARD_BYTES))
+    groups = max(1, -(-total // min(GROUP_BYTES[1], max(GROUP_BYTES[0], total // GROUPS))))
     firsts = rows.where(F.length("same") > 0).groupBy("same").agg(F.min("place").alias("first"))
     rows = rows.join(firsts, "same").withColumn("copy", F.col("place") > F.col("first")).drop("same", "first", "place").checkpoint()
 
@@ -288,11 +227,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         several[1:] = ~new[1:] & (text[1:] != text[:-1])
         table = []
         for which in (mark[new], np.unique(mark[several])):
-            part = (which % np.uint64(groups)).astype(np.int64)
+            part = (which % np.uint64(shards)).astype(np.int64)
             which = (which >> np.uint64(32)).astype(np.uint32)[np.argsort(part, kind="stable")]
-            ends = np.cumsum(np.bincount(part, minlength=groups))
+            ends = np.cumsum(np.bincount(part, minlength=shards))
             table.append([which[a:b].tobytes() for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())])
-        used = [k for k in range(groups) if table[0][k]]
+        used = [k for k in range(shards) if table[0][k]]
         home = own["home"][0].as_py() if len(own) else 0
         return pa.table({"part": pa.array(used, pa.int32()), "home": pa.array([home] * len(used), pa.int32()), "first": pa.array([table[0][k] for k in used], pa.binary()), "second": pa.array([table[1][k] for k in used], pa.binary())})
 
@@ -310,34 +249,44 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             table = pa.table({"home": table["home"], "part": table["part"], "first": pa.array(kept, pa.binary()), "second": pa.nulls(len(kept), pa.binary())})
             yield from table.filter(pa.array([bool(x) for x in kept])).to_batches()
 
+    sent = {"part": pa.int32(), "home": pa.int32()} | dict.fromkeys(("ids", "texts", "starts", "sizes", "marks", "bytes"), pa.binary())
+
     def cut(own: pa.Table, notes: pa.Table) -> pa.Table:
         """The segments of a group with shared marks, by part."""
         _, ids, data = originals(own, notes)
         wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.uint64(part << 32) | np.frombuffer(x, np.uint32).astype(np.uint64) for part, x in zip(notes["part"].to_pylist(), notes["first"].to_pylist()) if part >= 0]]))
-        ids, home, out = np.array(ids, np.int64), own["home"][0].as_py() if len(own) else 0, []
-        for text, at, size, mark, joined, place in segments(data, length):
-            part = mark % np.uint64(groups)
-            good = np.flatnonzero(np.isin(part << np.uint64(32) | mark >> np.uint64(32), wanted))
-            good = good[np.argsort(part[good], kind="stable")]
-            if not len(good):
-                continue
-            text, at, size, part, place = text[good], at[good], size[good], part[good].astype(np.int64), place[good]
-            ends = np.cumsum(size)
-            taken = joined[np.arange(int(ends[-1])) + np.repeat(place - ends + size, size)].tobytes()
-            heads = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
-            for a, b in zip(heads, [*heads[1:], len(part)]):
-                out.append((int(part[a]), home, ids[text[a:b]].tobytes(), text[a:b].astype(np.int32).tobytes(), at[a:b].astype(np.int64).tobytes(), size[a:b].astype(np.int64).tobytes(), taken[ends[a] - size[a] : ends[b - 1]]))
-        columns = list(zip(*out)) or [[]] * 7
-        return pa.table([pa.array(x, kind) for x, kind in zip(columns, (pa.int32(), pa.int32(), *[pa.binary()] * 5))], ["part", "home", "ids", "texts", "starts", "sizes", "bytes"])
+        found = []
+        for text, at, size, mark, _, _ in segments(data, length) if len(wanted) else ():
+            part = mark % np.uint64(shards)
+            keys = part << np.uint64(32) | mark >> np.uint64(32)
+            good = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys)
+            found.append((part[good].astype(np.int64), text[good], at[good], size[good], (mark[good] >> np.uint64(32)).astype(np.uint32)))
+        if not found:
+            return pa.table({name: pa.array([], kind) for name, kind in sent.items()})
+        part, text, at, size, mark = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(part, kind="stable")
+        part, text, at, size, mark = part[order], text[order], at[order], size[order], mark[order]
+        joined, starts = np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)])
+        place, ends, taken = starts[text] + at, np.cumsum(np.append(0, size)), np.empty(int(size.sum()), np.uint8)
+        for a in range(0, len(size), 10_000):
+            b = min(a + 10_000, len(size))
+            taken[ends[a] : ends[b]] = joined[np.arange(ends[a], ends[b]) + np.repeat(place[a:b] - ends[a:b], size[a:b])]
+        heads = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
+        cuts = list(zip(heads.tolist(), [*heads[1:].tolist(), len(part)])) if len(heads) else []
+        lists = (np.array(ids, np.int64)[text], text.astype(np.int32), at.astype(np.int64), size.astype(np.int32), mark)
+        values = [part[heads], np.full(len(heads), own["home"][0].as_py()), *[[x[a:b].tobytes() for a, b in cuts] for x in lists], [taken[ends[a] : ends[b]].tobytes() for a, b in cuts]]
+        return pa.table({name: pa.array(x, kind) for x, (name, kind) in zip(values, sent.items())})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Back to each group: text, first byte and end of what goes."""
         for table in _parts(batches):
-            ids, texts, starts, sizes = (_numbers(table[name], kind) for name, kind in (("ids", np.int64), ("texts", np.int32), ("starts", np.int64), ("sizes", np.int64)))
+            ids, texts, starts, sizes, marks = (_numbers(table[name], kind) for name, kind in (("ids", np.int64), ("texts", np.int32), ("starts", np.int64), ("sizes", np.int32), ("marks", np.uint32)))
             homes = np.repeat(table["home"].to_numpy(), [len(x) // 8 for x in table["ids"].to_pylist()])
-            joined, ends, known = b"".join(table["bytes"].to_pylist()), np.cumsum(sizes), {}
+            joined, ends, known = b"".join(table["bytes"].to_pylist()), np.cumsum(sizes, dtype=np.int64), {}
             part = np.array([known.setdefault(joined[a:b], len(known)) for a, b in zip((ends - sizes).tolist(), ends.tolist())])
-            which, begin, end = repeated_spans(list(known), ids, part, length)
+            own = np.empty(len(known), np.uint32)
+            own[part] = marks
+            which, begin, end = repeated_spans(list(known), own, ids, part, length)
             order = np.argsort(homes[which], kind="stable")
             which, begin, end = which[order], begin[order], end[order]
             spans, home = np.stack((texts[which], starts[which] + begin, starts[which] + end), 1).astype(np.int64), homes[which]
@@ -369,7 +318,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     note = "home int, part int, first binary, second binary"
     marked = meet(copies, marks, "part int, home int, first binary, second binary")
     answers = marked.repartition("part").sortWithinPartitions("part").mapInArrow(shared, note)
-    taken = meet(answers.unionByName(copies), cut, "part int, home int, ids binary, texts binary, starts binary, sizes binary, bytes binary")
+    taken = meet(answers.unionByName(copies), cut, "part int, home int, ids binary, texts binary, starts binary, sizes binary, marks binary, bytes binary")
     spans = taken.repartition("part").sortWithinPartitions("part").mapInArrow(compare, note)
     results = meet(spans.unionByName(copies), remove, "row binary, removed bigint, spans bigint, digest string")
 

@@ -95,6 +95,27 @@ def test_repeated_passages_go(spark):
     assert suffix_dedup.without_repeats(df.limit(0)).count() == 0
 
 
+def test_many_small_groups_give_the_same_passages(spark, monkeypatch):
+    _, df = odd_docs(spark, made_texts(4, 60))
+    expected = sorted(map(tuple, suffix_dedup.without_repeats(df).collect()))
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 9000)
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", (20_000, 20_000))
+    assert sorted(map(tuple, suffix_dedup.without_repeats(df).collect())) == expected
+
+
+def test_only_segments_that_can_share_a_window_are_sorted(monkeypatch):
+    import numpy as np
+
+    sizes, order = [], suffix_dedup.suffix_order
+    monkeypatch.setattr(suffix_dedup, "suffix_order", lambda text, depth: sizes.append(len(text)) or order(text, depth))
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 100)
+    line = bytes(range(60))
+    parts = [b"x" * 70, line, b"-" + line, b"y" * 80, line[5:] + b"+", line[:55]]
+    found = suffix_dedup.repeated_spans(parts, np.array([1, 2, 2, 3, 4, 4]), np.array([7, 5, 9, 8, 6, 3, 2]), np.array([0, 1, 2, 3, 4, 5, 3]), 50)
+    assert sorted(zip(*(x.tolist() for x in found))) == [(2, 1, 61), (3, 0, 80), (4, 0, 50)]
+    assert sorted(sizes) == [len(parts[4]) + len(parts[5]), len(parts[1]) + len(parts[2])]
+
+
 def test_similar_texts_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 20)  # so that buckets are split
     rows, df = odd_docs(spark, made_texts(5, 80))
