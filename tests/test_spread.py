@@ -19,3 +19,9 @@ def test_duplicate_order_lines_are_grouped_in_all_partitions(spark):
     found = retail.duplicate_order_lines(lines.union(lines))
     assert found.rdd.getNumPartitions() == partitions(spark)
     assert found.agg({"copies": "sum"}).first()[0] == 800
+
+
+def test_repeat_buyers_are_grouped_in_all_partitions(spark):
+    found = retail.repeat_product_buyers(order_lines(spark))
+    assert found.rdd.getNumPartitions() == partitions(spark)
+    assert {(r["orders"], r["units"]) for r in found.collect()} <= {(n, m) for n in range(2, 9) for m in range(2, 9)}
