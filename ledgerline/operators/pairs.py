@@ -20,22 +20,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.spread import spread
+
 DEFAULT_BLOCK = 2_000
 
 
 def co_occurring_pairs(df: DataFrame, basket: str, item: str, min_baskets: int = 2,
                        block: int = DEFAULT_BLOCK, out=("item_a", "item_b", "baskets")) -> DataFrame:
     """(item_a, item_b, baskets) for item pairs a < b found together in >= ``min_baskets`` baskets."""
-    items = df.filter(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(basket, item).distinct()
+    items = df.filter(F.col(basket).isNotNull() & F.col(item).isNotNull()).select(basket, item)
+    items = spread(items, basket, item).distinct()
     support = items.groupBy(F.col(item).alias("_it")).agg(F.count(F.lit(1)).alias("_s")) \
         .filter(F.col("_s") >= min_baskets)
-    items = items.join(support, items[item] == support["_it"], "left_semi")
+    items = spread(items.join(support, items[item] == support["_it"], "left_semi"), basket)
     sizes = items.groupBy(F.col(basket).alias("_bk")).agg(F.count(F.lit(1)).alias("_k"))
     sized = items.join(sizes, items[basket] == sizes["_bk"]).select(
         basket, item, F.ceil(F.col("_k") / F.lit(block)).cast("int").alias("_nb"))
     blocked = sized.withColumn("_b", F.pmod(F.xxhash64(F.col(item)), F.col("_nb")).cast("int"))
     copies = blocked.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).select(
         basket, item, "_b", F.least("_b", "_j").alias("_lo"), F.greatest("_b", "_j").alias("_hi"))
+    copies = spread(copies, basket, "_lo", "_hi")
     left = copies.select(*[F.col(c).alias(f"l{c}") for c in (basket, item, "_b", "_lo", "_hi")])
     right = copies.select(*[F.col(c).alias(f"r{c}") for c in (basket, item, "_b", "_lo", "_hi")])
     same_key = ((left[f"l{basket}"] == right[f"r{basket}"]) & (left["l_lo"] == right["r_lo"])

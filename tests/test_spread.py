@@ -25,3 +25,15 @@ def test_repeat_buyers_are_grouped_in_all_partitions(spark):
     found = retail.repeat_product_buyers(order_lines(spark))
     assert found.rdd.getNumPartitions() == partitions(spark)
     assert {(r["orders"], r["units"]) for r in found.collect()} <= {(n, m) for n in range(2, 9) for m in range(2, 9)}
+
+
+def stated_exchanges(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM")
+
+
+def test_product_pairs_are_joined_in_all_partitions(spark):
+    found = retail.frequent_product_pairs(order_lines(spark))
+    assert stated_exchanges(found) >= 3
+    baskets = [{k % 11 for k in range(order, 400, 50)} for order in range(50)]
+    expected = {(a, b, sum({a, b} <= basket for basket in baskets)) for a in range(11) for b in range(a + 1, 11)}
+    assert {tuple(row) for row in found.collect()} == {row for row in expected if row[2] >= 2}
