@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from ledgerline.jobs import sales
 from ledgerline.plans import retail
 
 
@@ -37,3 +38,11 @@ def test_product_pairs_are_joined_in_all_partitions(spark):
     baskets = [{k % 11 for k in range(order, 400, 50)} for order in range(50)]
     expected = {(a, b, sum({a, b} <= basket for basket in baskets)) for a in range(11) for b in range(a + 1, 11)}
     assert {tuple(row) for row in found.collect()} == {row for row in expected if row[2] >= 2}
+
+
+def test_buyers_are_counted_in_all_partitions(spark):
+    catalog = spark.createDataFrame([(1, "a", 2.0, 1)], "id bigint, name string, price double, numberOfProducts int")
+    found = sales.sales(order_lines(spark), catalog)
+    assert stated_exchanges(found) >= 2
+    rows = {(r["level"], r["productID"]): (r["units"], r["customers"], r["spend"]) for r in found.collect()}
+    assert rows["total", None] == (400, 7, 74.0) and rows["product", 1] == (37, 7, 74.0) and len(rows) == 24
