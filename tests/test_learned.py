@@ -68,3 +68,22 @@ def test_backtest_equals_plain_lists(spark, sf0001):
     row = runs.recommendation_backtest(spark, sf0001).collect()
     assert len(row) == 1 and (row[0]["customers"], row[0]["popular_hits"]) == (len(tested), hits)
     assert 0 <= row[0]["learned_hits"] <= len(tested)
+
+
+def test_recommendations_equal_plain_lists(spark, monkeypatch):
+    # Product 90 isn't in the catalog, customer 9 has had nothing else.
+    pairs = [(c, p) for c in range(9) for p in range(12) if (c * p + c // 2 + p // 3) % 2 == 0] + [(9, 90), (3, 90)]
+    lines = spark.createDataFrame([(c, 1, p, 1, None, "delivered") for c, p in pairs + pairs[:5]],
+                                  "customerID bigint, orderID bigint, productID bigint, numberOfProduct int, orderDate date, status string")
+    catalog = spark.createDataFrame([(p,) for p in range(12)], "id bigint")
+    monkeypatch.setattr(learned, "tastes", lambda *_: spark.createDataFrame([(c, c % 2) for c in range(9)], "customerID bigint, taste int"))
+    taste = {c: c % 2 for c in range(9)} | {9: 2}
+    sizes, buyers, own = Counter(taste.values()), Counter(p for _, p in pairs), Counter((taste[c], p) for c, p in pairs)
+    score = lambda t, p: (own[t, p] + 5.0 * buyers[p] / 10) / (sizes[t] + 5.0)
+    expected = set()
+    for c, t in taste.items():
+        fresh = sorted((p for p in range(12) if buyers[p] and (c, p) not in pairs), key=lambda p: (-score(t, p), p))
+        expected |= {(c, p, rank) for rank, p in enumerate(fresh[:4], 1)}
+    found = learned.product_recommendations(lines, catalog, k=4, groups=2, prior=5.0).collect()
+    assert {(r["customerID"], r["productID"], r["rank"]) for r in found} == expected and len(found) == len(expected)
+    assert all(abs(r["score"] - score(taste[r["customerID"]], r["productID"])) < 1e-12 for r in found)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ledgerline.jobs import sales
-from ledgerline.plans import retail
+from ledgerline.plans import learned, retail
 
 
 def order_lines(spark):
@@ -46,3 +46,9 @@ def test_buyers_are_counted_in_all_partitions(spark):
     assert stated_exchanges(found) >= 2
     rows = {(r["level"], r["productID"]): (r["units"], r["customers"], r["spend"]) for r in found.collect()}
     assert rows["total", None] == (400, 7, 74.0) and rows["product", 1] == (37, 7, 74.0) and len(rows) == 24
+
+
+def test_tastes_are_summed_in_all_partitions(spark):
+    found = learned.tastes(order_lines(spark), groups=2)
+    assert found.rdd.getNumPartitions() == partitions(spark)
+    assert sorted(r["customerID"] for r in found.collect()) == list(range(7))
