@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ranking import argmax_with_ties
+from ledgerline.operators.spread import spread
 from ledgerline.plans import feed, retail
 from ledgerline.sources.published import PublishedTable
 
@@ -13,7 +15,11 @@ FAVORITES = "customerID bigint, products array<bigint>"
 
 def favorite_sets(purchases: DataFrame) -> DataFrame:
     """customerID and its products with the most delivered units, in ascending order."""
-    best = retail.favorite_ids_by_quantity(purchases).select("customerID", "productID")
+    return _best_sets(retail.quantity_totals(purchases))
+
+
+def _best_sets(totals: DataFrame) -> DataFrame:
+    best = argmax_with_ties(totals, ["customerID"], "sum_num").select("customerID", "productID")
     return best.groupBy("customerID").agg(F.array_sort(F.collect_set("productID")).alias("products"))
 
 
@@ -39,9 +45,12 @@ def refresh(purchases: DataFrame, lines: DataFrame, batch: str, table: Published
     if table.current()[1].get("batch") != batch:
         number, now = table.current()
         concerned = retail.delivered(lines).where("customerID is not null").select("customerID").distinct()
-        own = purchases.select(*feed.ORDER_COLUMNS).union(lines.select(*feed.ORDER_COLUMNS)).join(concerned, "customerID", "left_semi")
+        # Summed first, a customer has a row per product here, however many lines it has.
+        # Spark would move a semi join before the sums.
+        own = spread(retail.quantity_totals(purchases), "customerID").join(concerned, "customerID")
+        totals = own.unionByName(retail.quantity_totals(lines)).groupBy("customerID", "productID").agg(F.sum("sum_num").alias("sum_num"))
         kept = read(table).join(concerned, "customerID", "left_anti")
-        folder = table.write(kept.unionByName(favorite_sets(own)))
+        folder = table.write(kept.unionByName(_best_sets(totals)))
         if not table.publish(number, {"favorites": folder, "before": now["favorites"], "batch": batch}):
             raise RuntimeError("the favourites were refreshed by another run; start again from its purchases")
     old = read(table, "before").withColumnRenamed("products", "before")

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ledgerline.jobs import sales
+from ledgerline.jobs import favorites, sales
 from ledgerline.plans import learned, retail
 
 
@@ -48,6 +48,13 @@ def test_buyers_are_counted_in_all_partitions(spark):
     assert rows["total", None] == (400, 7, 74.0) and rows["product", 1] == (37, 7, 74.0) and len(rows) == 24
 
 
+def test_favorites_are_summed_in_all_partitions(spark):
+    lines = order_lines(spark)
+    assert retail.quantity_totals(lines).rdd.getNumPartitions() == partitions(spark)
+    most = {c: [p for p in range(11) if sum(k % 7 == c and k % 11 == p for k in range(400)) == 6] for c in range(7)}
+    assert {r["customerID"]: r["products"] for r in favorites.favorite_sets(lines).collect()} == most
+
+
 def test_tastes_are_summed_in_all_partitions(spark):
     found = learned.tastes(order_lines(spark), groups=2)
     assert found.rdd.getNumPartitions() == partitions(spark)
