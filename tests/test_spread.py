@@ -59,3 +59,10 @@ def test_tastes_are_summed_in_all_partitions(spark):
     found = learned.tastes(order_lines(spark), groups=2)
     assert found.rdd.getNumPartitions() == partitions(spark)
     assert sorted(r["customerID"] for r in found.collect()) == list(range(7))
+
+
+def test_products_had_are_found_in_all_partitions(spark):
+    lines = order_lines(spark)
+    found = learned._had(lines.union(lines))
+    assert found.rdd.getNumPartitions() == partitions(spark)
+    assert sorted(map(tuple, found.collect())) == sorted({(k % 7, k % 11) for k in range(400)})
